@@ -86,3 +86,8 @@ def nan_to_null(c: Column | str) -> Column:
 def measures_nan_as_null(df: DataFrame) -> DataFrame:
     """Replace NaN by NULL in the five measures, other columns unchanged."""
     return df.withColumns({m: nan_to_null(m) for m in MEASURES})
+
+
+def roundtrip(readings: DataFrame) -> DataFrame:
+    """Readings encoded to wire JSON and decoded again: what a consumer receives."""
+    return readings.select(decode_reading(encode_reading()).alias("r")).select("r.*")

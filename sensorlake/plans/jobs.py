@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.wire import encode_readings, nan_to_null
-from sensorlake.operators import cleaning, devices, series, snapshot
+from sensorlake.functions import casts, wire
+from sensorlake.functions.wire import encode_readings
+from sensorlake.operators import cleaning, devices, quality, series, snapshot
 from sensorlake.operators.quality import duplicate_groups
 from sensorlake.plans import dashboard
-from sensorlake.schema import DEFAULT_ANCHOR, MEASURES
-from sensorlake.sources import tables
+from sensorlake.schema import DEFAULT_ANCHOR, MEASURES, READING_COLUMNS
+from sensorlake.session import new_work_dir
+from sensorlake.sources import files, tables, topics
 
 ANCHOR = DEFAULT_ANCHOR
 
@@ -133,3 +135,138 @@ def duplicate_reading_groups(spark: SparkSession, folder: str) -> DataFrame:
 def json_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored reading as one wire-format JSON line."""
     return encode_readings(tables.readings(spark, folder))
+
+
+# -- raw CSV text ----------------------------------------------------------
+
+def typed_readings_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw CSV line typed into a reading."""
+    return casts.type_raw_readings(tables.raw_lines(spark, folder))
+
+
+def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct epoch-seconds text with the timestamp it parses to."""
+    texts = tables.raw_lines(spark, folder).select(F.col("ts").alias("ts_text")).filter(F.col("ts_text").isNotNull())
+    return texts.distinct().select("ts_text", casts.parse_epoch_seconds("ts_text").alias("ts"))
+
+
+def cast_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct measure text with the double it parses to."""
+    raw = tables.raw_lines(spark, folder)
+    texts = raw.select(F.explode(F.array(*[F.col(m) for m in MEASURES])).alias("text"))
+    return texts.filter(F.col("text").isNotNull()).distinct().select("text", casts.parse_measure("text").alias("value"))
+
+
+def cast_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct flag text with the boolean it parses to."""
+    raw = tables.raw_lines(spark, folder)
+    texts = raw.select(F.explode(F.array(F.col("light"), F.col("motion"))).alias("text"))
+    return texts.filter(F.col("text").isNotNull()).distinct().select("text", casts.parse_flag("text").alias("flag"))
+
+
+def csv_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per typed column, present texts and how many fail to parse."""
+    return quality.parse_failure_counts(tables.raw_lines(spark, folder))
+
+
+def csv_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines that occur more than once, with their counts."""
+    return quality.repeated_lines(tables.raw_lines(spark, folder))
+
+
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines with an unparseable field, written to their own table and read back."""
+    out = new_work_dir(spark, "csv-quarantine")
+    quarantined, valid = quality.quarantine_split(tables.raw_lines(spark, folder))
+    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
+    valid.write.mode("overwrite").parquet(f"{out}/valid")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def wire_format_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed CSV readings after one trip through the JSON wire format."""
+    typed = casts.type_raw_readings(tables.raw_lines(spark, folder))
+    return wire.roundtrip(typed)
+
+
+def csv_to_dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
+    """End to end: type raw CSV lines, pass them through the wire format, compute the dashboard series."""
+    typed = casts.type_raw_readings(tables.raw_lines(spark, folder))
+    return dashboard.dashboard_series(wire.roundtrip(typed), tables.registry(spark, folder), ANCHOR)
+
+
+# -- archive and messages ---------------------------------------------------
+
+def archive_line_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line of the archive's ``*json`` data files, unparsed, with its device folder."""
+    return files.archive_line_files(tables.archive_lines(spark, folder))
+
+
+def archive_to_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive data lines decoded back into readings, tagged with their folder."""
+    lines = files.archive_line_files(tables.archive_lines(spark, folder))
+    return lines.select("archive", wire.decode_reading(F.col("value")).alias("r")).select("archive", "r.*")
+
+
+def publish_archive_to_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archive data line sent, unkeyed, to its device's topic; the topic log read back."""
+    log = new_work_dir(spark, "topic-log")
+    lines = files.archive_line_files(tables.archive_lines(spark, folder))
+    topics.publish_files(topics.archive_lines_to_messages(lines, tables.registry(spark, folder)), log)
+    return spark.read.parquet(log).select("topic", "value")
+
+
+def json_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message payload decoded against the reading schema, with its coordinates."""
+    return wire.decode_messages(tables.messages(spark, folder))
+
+
+def messages_to_dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard series computed from all decoded topic messages."""
+    decoded = wire.decode_messages(tables.messages(spark, folder))
+    return dashboard.dashboard_series(decoded.select(*READING_COLUMNS), tables.registry(spark, folder), ANCHOR)
+
+
+def malformed_message_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic, messages that decode to nothing useful."""
+    return quality.message_problem_counts(wire.decode_messages(tables.messages(spark, folder)))
+
+
+def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages without a usable time or device, set aside in their own table and read back."""
+    out = new_work_dir(spark, "decode-quarantine")
+    decoded = wire.decode_messages(tables.messages(spark, folder), ("topic", "partition", "offset", "value"))
+    decoded = decoded.withColumn("payload", wire.payload_text(F.col("value"))).drop("value")
+    quarantine, good = quality.decode_quarantine_split(decoded)
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    good.write.mode("overwrite").parquet(f"{out}/readings")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def out_of_order_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic, messages whose event time is earlier than an earlier offset's in the same partition."""
+    return quality.out_of_order_counts(wire.decode_messages(tables.messages(spark, folder)))
+
+
+def outlier_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded messages, masked per device, with gaps filled by the device's next valid value."""
+    decoded = wire.decode_messages(tables.messages(spark, folder))
+    usable = decoded.filter(F.col("ts").isNotNull() & F.col("device").isNotNull())
+    masked = cleaning.mask_outliers(usable)
+    filled = cleaning.backfill_next_valid(masked, ("ts", "topic", "partition", "offset"))
+    return filled.select("topic", "partition", "offset", *MEASURES)
+
+
+def messages_backfilled_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard series from decoded messages with the opt-in back-fill before averaging."""
+    decoded = wire.decode_messages(tables.messages(spark, folder))
+    return dashboard.dashboard_series(decoded, tables.registry(spark, folder), ANCHOR,
+                                      backfill_order=("ts", "topic", "partition", "offset"))
+
+
+def json_sink_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered readings written as JSON lines, one folder per label, and read back."""
+    out = new_work_dir(spark, "json-by-label")
+    labelled = devices.label_readings(tables.readings(spark, folder), tables.registry(spark, folder))
+    files.write_json_lines_by(labelled, "label", out)
+    return files.scan_json_lines_by(spark, out, "label")
