@@ -20,6 +20,8 @@ from sensorlake.plans import dashboard
 from sensorlake.schema import DEFAULT_ANCHOR, MEASURES, READING_COLUMNS
 from sensorlake.session import new_work_dir
 from sensorlake.sources import files, tables, topics
+from sensorlake.sources.store import BatchStore
+from sensorlake.streaming import ingest, refresh
 
 ANCHOR = DEFAULT_ANCHOR
 
@@ -270,3 +272,79 @@ def json_sink_by_device(spark: SparkSession, folder: str) -> DataFrame:
     labelled = devices.label_readings(tables.readings(spark, folder), tables.registry(spark, folder))
     files.write_json_lines_by(labelled, "label", out)
     return files.scan_json_lines_by(spark, out, "label")
+
+
+# -- streams ------------------------------------------------------------------
+
+# Topics of the three dashboard devices.
+DASHBOARD_TOPICS = ("unit-1", "unit-2", "unit-3")
+
+# The message table's file inside a dataset folder, streamed as a topic log.
+MESSAGES_FILE = "sensor_messages.parquet"
+
+_COORDINATES_FIRST = ("topic", "partition", "offset", *READING_COLUMNS)
+
+
+def _message_stream(spark: SparkSession, folder: str, topic_list=None):
+    return topics.read_files_stream(spark, folder, topic_list, file_glob=MESSAGES_FILE)
+
+
+def ingest_topics_to_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume every topic from the earliest offset, decode, append to the store; the store read back."""
+    work = new_work_dir(spark, "ingest")
+    store = BatchStore(f"{work}/store")
+    ingest.run_until_caught_up(_message_stream(spark, folder), store, f"{work}/checkpoint", with_coordinates=False)
+    return store.read(spark).select(*READING_COLUMNS)
+
+
+def stream_ingest_available_now(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled ingest: process every message not yet consumed, append to the store, stop."""
+    work = new_work_dir(spark, "ingest-now")
+    store = BatchStore(f"{work}/store")
+    ingest.run_until_caught_up(_message_stream(spark, folder), store, f"{work}/checkpoint")
+    return store.read(spark).select(*_COORDINATES_FIRST)
+
+
+def topic_stream_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records of the dashboard topics, delivered by a stream from the earliest offset."""
+    work = new_work_dir(spark, "topic-source")
+    records = _message_stream(spark, folder, DASHBOARD_TOPICS).select("topic", "partition", "offset", "timestamp", "value")
+    query = (
+        records.writeStream.format("parquet").option("path", f"{work}/out")
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/out")
+
+
+def topic_union(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard topics read as separately started streams, combined by name and decoded."""
+    work = new_work_dir(spark, "topic-union")
+    streams = [_message_stream(spark, folder, [t]) for t in DASHBOARD_TOPICS]
+    combined = ingest.decoded_stream(topics.union_streams(streams)).select(*_COORDINATES_FIRST)
+    query = (
+        combined.writeStream.format("parquet").option("path", f"{work}/out")
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/out")
+
+
+def streaming_device_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Running row count and share per decoded device over the message stream."""
+    work = new_work_dir(spark, "running-activity")
+    query = refresh.start_running_activity(_message_stream(spark, folder), f"{work}/activity",
+                                           f"{work}/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/activity")
+
+
+def live_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream messages into the store and refresh series and activity after every micro-batch."""
+    work = new_work_dir(spark, "live-refresh")
+    store = BatchStore(f"{work}/store")
+    out = refresh.DashboardTables(f"{work}/tables")
+    query = refresh.start_live_refresh(_message_stream(spark, folder), tables.registry(spark, folder), store, out,
+                                       f"{work}/checkpoint", ANCHOR, {"availableNow": True})
+    query.awaitTermination()
+    return out.series(spark)

@@ -8,7 +8,6 @@ a local-mode session without that setting gets a fresh local folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,8 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unused folder path for one run of job ``name`` under the checkpoint root."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=False)
-    return path
+    """A fresh, unused folder path for one run of job ``name`` under the checkpoint root.
+
+    Nothing is created here; Spark's writers and streaming queries create
+    the folder when they first write to it.
+    """
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

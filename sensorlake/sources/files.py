@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.wire import encode_reading
-from sensorlake.schema import RAW_SCHEMA
+from sensorlake.schema import RAW_SCHEMA, READING_COLUMNS, WIRE_TIMESTAMP_FORMAT
 
 # Data files of the archive end in this suffix; checksum files start with a dot.
 ARCHIVE_DATA_SUFFIX = "json"
@@ -51,16 +50,30 @@ def write_csv(raw: DataFrame, path: str) -> None:
 def write_json_lines_by(readings: DataFrame, folder_col: str, path: str) -> None:
     """Overwrite ``path`` with one folder of wire-format JSON lines per value of ``folder_col``.
 
-    Every line is a full reading, device included, so a folder read alone
-    still says whose readings it holds.
+    Uses Spark's JSON writer with the wire options (compact objects, keys in
+    reading order, NULL fields left out, UTC millisecond times), so data
+    files end in ``.json``.  Every line is a full reading, device included,
+    so a folder read alone still says whose readings it holds.
     """
-    lines = readings.select(F.col(folder_col), encode_reading().alias("value"))
-    lines.write.mode("overwrite").partitionBy(folder_col).text(path)
+    (
+        readings.select(*READING_COLUMNS, folder_col)
+        .write.mode("overwrite")
+        .partitionBy(folder_col)
+        .option("timestampFormat", WIRE_TIMESTAMP_FORMAT)
+        .option("timeZone", "UTC")
+        .option("ignoreNullFields", "true")
+        .json(path)
+    )
 
 
 def scan_json_lines_by(spark: SparkSession, path: str, folder_col: str) -> DataFrame:
     """``(folder_col, value)``: every line of the folders written by :func:`write_json_lines_by`."""
-    return spark.read.schema(f"value string, {folder_col} string").text(path).select(folder_col, "value")
+    return (
+        spark.read.schema(f"value string, {folder_col} string")
+        .option("pathGlobFilter", f"*{ARCHIVE_DATA_SUFFIX}")
+        .text(path)
+        .select(folder_col, "value")
+    )
 
 
 def scan_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +87,8 @@ def scan_archive(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .text(root)
     )
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
+    # Folders are named ``<folder>`` or, as Spark's partitioned writer names them, ``archive=<folder>``.
+    folder = F.regexp_replace(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1), r"^[^=]*=", "")
     name = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)$", 1)
     return lines.filter(~name.startswith(".")).select(folder.alias("archive"), "value")
 
