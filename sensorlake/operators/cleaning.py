@@ -5,8 +5,11 @@ nothing here partitions rows by device alone.  Statistics are a grouped
 aggregate (partial aggregation happens map-side, so a hot device costs one
 small partial row per task), and the mask joins those statistics back to
 the rows instead of using a ``Window.partitionBy(device)``, which would put
-every reading of a device into one task.  Spark decides at run time whether
-the statistics side is small enough to broadcast.
+every reading of a device into one task.  The statistics (one row per
+device) are written once to the shared work area, so the planner sees
+their exact size: it broadcasts them while they are under the broadcast
+threshold, and otherwise falls back to a shuffle join in which adaptive
+execution splits a hot device's partition.
 
 Masking rule, per group and measure: NaN counts as missing; with ``m`` the
 mean and ``s`` the sample standard deviation of the group's present values,
@@ -23,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.wire import nan_to_null
+from sensorlake.session import materialize
 from sensorlake.schema import MEASURES
 
 # Width of the band in standard deviations.
@@ -107,29 +111,57 @@ def sigma_bounds(readings: DataFrame, by: Sequence[str] = ("device",), measures:
     return device_stats(readings, by, measures, sigmas, with_bounds=True).select(*by, "measure", "lo", "hi")
 
 
-def keeps_value(m: str, sigmas: float = DEFAULT_SIGMAS) -> Column:
-    """True when the row's value of ``m`` lies inside its group's band.
+def band_constants(stats: DataFrame, by: Sequence[str], measures: Sequence[str] = MEASURES,
+                   sigmas: float = DEFAULT_SIGMAS) -> DataFrame:
+    """Per group and measure, the few constants the row-level band test needs.
 
-    Expects the columns of :func:`measure_stats` next to the value.  For
-    data whose sums are exact (small integers, dyadic fractions) the test
-    ``(n*v - S)^2 * (n-1) <= k^2 * n * (n*Q - S^2)`` is exact whatever the
-    order of summation, so a value exactly on a bound is kept on any
-    partitioning; when that form would cancel badly it falls back to
-    comparing with the stable mean and deviation.
+    Computed once per group, so each row only does a handful of
+    multiplications and comparisons.  For data whose sums are exact (small
+    integers, dyadic fractions) the test ``(n*v - S)^2 * (n-1) <= k^2 * n *
+    (n*Q - S^2)`` is exact whatever the order of summation, so a value
+    exactly on a bound is kept on any partitioning; when that form would
+    cancel badly (a mean far larger than the spread) the test compares with
+    the stable mean and deviation instead.
     """
-    v = nan_to_null(m)
-    n = F.col(_stat(m, "n")).cast("double")
-    s, q = F.col(_stat(m, "sum")), F.col(_stat(m, "sumsq"))
     k2 = F.lit(sigmas * sigmas)
-    spread = n * q - s * s
-    dev = n * v - s
-    by_sums = dev * dev * (n - 1) <= k2 * n * spread
-    mean, sd = F.col(_stat(m, "mean")), F.col(_stat(m, "sd"))
-    by_moments = (v - mean) * (v - mean) <= k2 * sd * sd
-    inside = F.when(spread > F.lit(_CANCELLATION_LIMIT) * n * q, by_sums).otherwise(by_moments)
-    constant = F.col(_stat(m, "min")) == F.col(_stat(m, "max"))
-    usable = (F.col(_stat(m, "n")) >= 2) & (F.col(_stat(m, "ninf")) == 0)
-    return v.isNotNull() & usable & (constant | F.coalesce(inside, F.lit(False)))
+    cols = [F.col(b) for b in by]
+    for m in measures:
+        n = F.col(_stat(m, "n")).cast("double")
+        s, q = F.col(_stat(m, "sum")), F.col(_stat(m, "sumsq"))
+        spread = n * q - s * s
+        sd = F.col(_stat(m, "sd"))
+        usable = (F.col(_stat(m, "n")) >= 2) & (F.col(_stat(m, "ninf")) == 0)
+        constant = F.col(_stat(m, "min")) == F.col(_stat(m, "max"))
+        cols += [
+            # 0: mask every value, 1: keep every present value, 2: test by sums, 3: test by moments
+            F.when(~usable, F.lit(0)).when(constant, F.lit(1))
+            .when(spread > F.lit(_CANCELLATION_LIMIT) * n * q, F.lit(2)).otherwise(F.lit(3)).alias(_stat(m, "rule")),
+            n.alias(_stat(m, "nd")),
+            s.alias(_stat(m, "sum")),
+            (n - 1).alias(_stat(m, "nm1")),
+            (k2 * n * spread).alias(_stat(m, "limit_sums")),
+            F.col(_stat(m, "mean")).alias(_stat(m, "mean")),
+            (k2 * sd * sd).alias(_stat(m, "limit_moments")),
+        ]
+    return stats.select(*cols)
+
+
+def keeps_value(m: str) -> Column:
+    """True when the row's present value of ``m`` lies inside its group's band.
+
+    Expects the columns of :func:`band_constants` next to the value.
+    """
+    v = nan_to_null(m)
+    rule = F.col(_stat(m, "rule"))
+    dev = F.col(_stat(m, "nd")) * v - F.col(_stat(m, "sum"))
+    off = v - F.col(_stat(m, "mean"))
+    inside = (
+        F.when(rule == 1, F.lit(True))
+        .when(rule == 2, dev * dev * F.col(_stat(m, "nm1")) <= F.col(_stat(m, "limit_sums")))
+        .when(rule == 3, off * off <= F.col(_stat(m, "limit_moments")))
+        .otherwise(F.lit(False))
+    )
+    return v.isNotNull() & F.coalesce(inside, F.lit(False))
 
 
 def _join_stats(readings: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -150,11 +182,11 @@ def mask_outliers(readings: DataFrame, by: Sequence[str] = ("device",), measures
     ``flag_suffix`` set, a boolean ``<measure><suffix>`` column per measure
     tells whether a present value was removed by the mask.
     """
-    stats = measure_stats(readings, by, measures)
+    stats = materialize(band_constants(measure_stats(readings, by, measures), by, measures, sigmas), "band-stats")
     joined = _join_stats(readings, stats, by)
     replaced = {}
     for m in measures:
-        keep = keeps_value(m, sigmas)
+        keep = keeps_value(m)
         replaced[m] = F.when(keep, F.col(m))
         if flag_suffix is not None:
             replaced[m + flag_suffix] = nan_to_null(m).isNotNull() & ~keep

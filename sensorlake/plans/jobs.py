@@ -18,7 +18,7 @@ from sensorlake.operators import cleaning, devices, quality, series, snapshot
 from sensorlake.operators.quality import duplicate_groups
 from sensorlake.plans import dashboard
 from sensorlake.schema import DEFAULT_ANCHOR, MEASURES, READING_COLUMNS
-from sensorlake.session import new_work_dir
+from sensorlake.session import materialize, new_work_dir
 from sensorlake.sources import files, tables, topics
 from sensorlake.sources.store import BatchStore
 from sensorlake.streaming import ingest, refresh
@@ -194,7 +194,8 @@ def wire_format_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def csv_to_dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
     """End to end: type raw CSV lines, pass them through the wire format, compute the dashboard series."""
     typed = casts.type_raw_readings(tables.raw_lines(spark, folder))
-    return dashboard.dashboard_series(wire.roundtrip(typed), tables.registry(spark, folder), ANCHOR)
+    received = materialize(wire.roundtrip(typed), "wire-readings")
+    return dashboard.dashboard_series(received, tables.registry(spark, folder), ANCHOR)
 
 
 # -- archive and messages ---------------------------------------------------
@@ -225,8 +226,8 @@ def json_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def messages_to_dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard series computed from all decoded topic messages."""
-    decoded = wire.decode_messages(tables.messages(spark, folder))
-    return dashboard.dashboard_series(decoded.select(*READING_COLUMNS), tables.registry(spark, folder), ANCHOR)
+    decoded = materialize(wire.decode_messages(tables.messages(spark, folder)).select(*READING_COLUMNS), "decoded")
+    return dashboard.dashboard_series(decoded, tables.registry(spark, folder), ANCHOR)
 
 
 def malformed_message_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +254,7 @@ def out_of_order_messages(spark: SparkSession, folder: str) -> DataFrame:
 def outlier_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages, masked per device, with gaps filled by the device's next valid value."""
     decoded = wire.decode_messages(tables.messages(spark, folder))
-    usable = decoded.filter(F.col("ts").isNotNull() & F.col("device").isNotNull())
+    usable = materialize(decoded.filter(F.col("ts").isNotNull() & F.col("device").isNotNull()), "decoded")
     masked = cleaning.mask_outliers(usable)
     filled = cleaning.backfill_next_valid(masked, ("ts", "topic", "partition", "offset"))
     return filled.select("topic", "partition", "offset", *MEASURES)
@@ -261,7 +262,7 @@ def outlier_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def messages_backfilled_series(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard series from decoded messages with the opt-in back-fill before averaging."""
-    decoded = wire.decode_messages(tables.messages(spark, folder))
+    decoded = materialize(wire.decode_messages(tables.messages(spark, folder)), "decoded")
     return dashboard.dashboard_series(decoded, tables.registry(spark, folder), ANCHOR,
                                       backfill_order=("ts", "topic", "partition", "offset"))
 

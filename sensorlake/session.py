@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -60,3 +60,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     the folder when they first write to it.
     """
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work area and return it read back.
+
+    Used to cut lineage where a result feeds several later passes (so it is
+    computed once, not once per pass) and where the planner should decide a
+    join strategy from the table's real size: a written table carries exact
+    size statistics, so Spark broadcasts it only while it is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and uses a shuffle join beyond.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
