@@ -1,0 +1,85 @@
+"""Ordered buckets of bounded size, for order-dependent work on skewed groups.
+
+Operators that need the rows of a group in event-time order (the back-fill,
+series positions) cannot use one window per group: a device holding a third
+of all readings would then run in a single task.  Instead they work inside
+*buckets*: consecutive time slices of a group, ordered, each small enough
+for one task, with a small per-bucket summary carrying state from one
+bucket to the next.
+
+Bucket sizes adapt to the data.  Rows are first counted per group and base
+interval (an hour by default); only intervals holding more than
+``target_rows`` rows are cut further, at approximate quantiles of their
+event times, so a burst in one hour still spreads over several tasks.  The
+cut points only decide where buckets end, never what the result is, so the
+approximation cannot change any answer.  Rows with the same event time
+always share a bucket.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensorlake.session import materialize
+
+# Bucket columns added to the rows: base interval and piece within it.
+BUCKET = "__bucket"
+PIECE = "__piece"
+
+DEFAULT_BASE_SECONDS = 3600
+DEFAULT_TARGET_ROWS = 2_000_000
+
+# Percentiles evaluated for an interval that needs cutting.
+_QUANTILE_STEPS = 100
+
+
+def add_buckets(df: DataFrame, by: Sequence[str], ts: str = "ts", base_seconds: int = DEFAULT_BASE_SECONDS,
+                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """``df`` with ``__bucket`` and ``__piece``; ``(*by, __bucket, __piece)`` orders each group's time slices.
+
+    ``ts`` must not be NULL.  The interval sizes and the cut points are
+    small summaries (groups times intervals, not rows); they are written to
+    the work area and joined back as ordinary tables.  When no interval is
+    over ``target_rows`` the quantile pass is skipped.
+    """
+    micros = F.unix_micros(F.col(ts))
+    rows = df.withColumn(BUCKET, F.floor(micros / F.lit(base_seconds * 1_000_000)))
+    keys = [*by, BUCKET]
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+    hot = materialize(sizes.filter(F.col("__rows") > F.lit(target_rows)), "hot-intervals")
+    if hot.isEmpty():
+        return rows.withColumn(PIECE, F.lit(0))
+    percentages = [i / _QUANTILE_STEPS for i in range(1, _QUANTILE_STEPS)]
+    cuts = (
+        rows.join(hot, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.percentile_approx(micros, percentages, 10_000).alias("__q"))
+        .join(hot, keys)
+        .select(*keys, _thin_cuts(F.col("__q"), F.col("__rows"), target_rows).alias("__cuts"))
+    )
+    cuts = materialize(cuts, "bucket-cuts")
+    with_cuts = _join_null_safe(rows, cuts, keys)
+    piece = F.coalesce(F.size(F.filter(F.col("__cuts"), lambda c: c < micros)), F.lit(0))
+    return with_cuts.withColumn(PIECE, piece).drop("__cuts")
+
+
+def _thin_cuts(quantiles, n_rows, target_rows: int):
+    """Keep about ``n_rows / target_rows`` evenly spaced, distinct cut points."""
+    pieces = F.least(F.ceil(n_rows / F.lit(target_rows)), F.lit(_QUANTILE_STEPS))
+    step = F.greatest(F.floor(F.lit(_QUANTILE_STEPS) / pieces), F.lit(1))
+    kept = F.filter(quantiles, lambda q, i: ((i + 1) % step) == 0)
+    return F.array_distinct(kept)
+
+
+def _join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = table.select(*[F.col(k).alias(f"__t_{k}") for k in keys],
+                           *[c for c in table.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = rows[k].eqNullSafe(renamed[f"__t_{k}"])
+        cond = c if cond is None else cond & c
+    joined = rows.join(renamed, cond, "left")
+    return joined.drop(*[f"__t_{k}" for k in keys])
