@@ -349,3 +349,17 @@ def live_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
                                        f"{work}/checkpoint", ANCHOR, {"availableNow": True})
     query.awaitTermination()
     return out.series(spark)
+
+
+# -- delivery and coverage ------------------------------------------------------
+
+def message_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic, how late messages were written relative to their event time."""
+    decoded = wire.decode_messages(tables.messages(spark, folder), ("topic", "partition", "offset", "timestamp"))
+    return quality.delivery_delays(decoded)
+
+
+def device_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered device, its longest silence between consecutive readings in the store."""
+    registered = devices.registered_readings(tables.readings(spark, folder), tables.registry(spark, folder))
+    return quality.reporting_gaps(registered)

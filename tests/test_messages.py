@@ -1,7 +1,6 @@
 """Message decoding and the message reports, against plain-Python versions of the same rules."""
 
 import collections
-import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
