@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.wire import nan_to_null
-from sensorlake.operators.buckets import BUCKET, DEFAULT_BASE_SECONDS, DEFAULT_TARGET_ROWS, PIECE, add_buckets
+from sensorlake.operators.slices import SLICE, add_ordered_slices
 from sensorlake.session import materialize
 from sensorlake.schema import MEASURES
 
@@ -197,44 +197,36 @@ def mask_outliers(readings: DataFrame, by: Sequence[str] = ("device",), measures
 
 
 def backfill_next_valid(df: DataFrame, order: Sequence[str], by: Sequence[str] = ("device",),
-                        measures: Sequence[str] = MEASURES, bucket_seconds: int = DEFAULT_BASE_SECONDS,
-                        target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                        measures: Sequence[str] = MEASURES, slices: int | None = None) -> DataFrame:
     """Fill each NULL measure with the group's nearest later non-NULL value.
 
-    Rows are ordered by ``order`` within each group; ``order`` must start
-    with the event time ``ts`` (non-NULL) and end in a unique tie-breaker.
-    A value with no later valid value stays NULL.
+    Rows are ordered by ``order`` within each group; ``order`` must end in a
+    unique tie-breaker, and the group columns ``by`` must not be NULL.  A
+    value with no later valid value stays NULL.
 
     A window over a whole device would run in one task, so the fill works in
-    two levels: first inside windows over ordered buckets of bounded size
-    (see :mod:`sensorlake.operators.buckets`), then a small per-bucket
-    summary carries the first valid value of later buckets into the gaps
-    left at the end of each bucket.
+    two levels: first inside ordered slices of bounded size (see
+    :mod:`sensorlake.operators.slices`), then a small per-slice summary
+    carries the first valid value of later slices into the gaps left at the
+    end of each slice.
     """
-    rows = add_buckets(df, by, order[0], bucket_seconds, target_rows)
-    slice_keys = [*by, BUCKET, PIECE]
+    rows = add_ordered_slices(df, by, order, slices)
+    slice_keys = [*by, SLICE]
     desc = [F.col(c).desc() for c in order]
     inside = Window.partitionBy(*slice_keys).orderBy(*desc).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns({f"__local_{m}": F.last(m, ignorenulls=True).over(inside) for m in measures})
 
-    # First valid value of each measure per bucket: a min over (order, value) structs.
+    # First valid value of each measure per slice: a min over (order, value) structs.
     firsts = rows.groupBy(*slice_keys).agg(
         *[F.min(F.when(F.col(m).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(m).alias("v"))))["v"]
           .alias(f"__first_{m}") for m in measures]
     )
-    later = (
-        Window.partitionBy(*by).orderBy(F.col(BUCKET).desc(), F.col(PIECE).desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    later = Window.partitionBy(*by).orderBy(F.col(SLICE).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = firsts.select(
         *slice_keys,
         *[F.last(f"__first_{m}", ignorenulls=True).over(later).alias(f"__carry_{m}") for m in measures],
     )
-    carry = carry.withColumnsRenamed({k: f"__c_{k}" for k in slice_keys})
-    cond = None
-    for k in slice_keys:
-        c = rows[k].eqNullSafe(carry[f"__c_{k}"])
-        cond = c if cond is None else cond & c
-    joined = rows.join(carry, cond, "left")
+    # A plain equi-join on the window's own keys keeps the rows where they are.
+    joined = rows.join(carry, slice_keys, "left")
     filled = joined.withColumns({m: F.coalesce(F.col(f"__local_{m}"), F.col(f"__carry_{m}")) for m in measures})
     return filled.select(*df.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.wire import nan_to_null
-from sensorlake.operators.buckets import BUCKET, DEFAULT_BASE_SECONDS, DEFAULT_TARGET_ROWS, PIECE, add_buckets
+from sensorlake.operators.slices import SLICE, add_ordered_slices
 from sensorlake.schema import MEASURES
 
 
@@ -41,21 +41,21 @@ def device_activity(readings: DataFrame) -> DataFrame:
 
 
 def series_positions(points: DataFrame, group: str = "label", order: str = "ts",
-                     bucket_seconds: int = DEFAULT_BASE_SECONDS, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                     slices: int | None = None) -> DataFrame:
     """Position 1, 2, ... of each distinct ``order`` value within its ``group``, ascending.
 
     A dense rank over a whole group would run in one task, so ranks are
-    taken inside ordered buckets of bounded size (see
-    :mod:`sensorlake.operators.buckets`) and offset by the number of
-    distinct values in earlier buckets, a running sum over a small
-    per-bucket summary.
+    taken inside ordered slices of bounded size (see
+    :mod:`sensorlake.operators.slices`) and offset by the number of
+    distinct values in earlier slices, a running sum over a small per-slice
+    summary.
     """
     distinct = points.select(group, order).filter(F.col(order).isNotNull()).distinct()
-    ranked = add_buckets(distinct, [group], order, bucket_seconds, target_rows)
-    slice_keys = [group, BUCKET, PIECE]
+    ranked = add_ordered_slices(distinct, [group], [order], slices)
+    slice_keys = [group, SLICE]
     ranked = ranked.withColumn("__rank", F.row_number().over(Window.partitionBy(*slice_keys).orderBy(order)))
     sizes = ranked.groupBy(*slice_keys).agg(F.count(F.lit(1)).alias("__size"))
-    before = Window.partitionBy(group).orderBy(BUCKET, PIECE).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*slice_keys, F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
     return ranked.join(offsets, slice_keys).select(
         group, order, (F.col("__offset") + F.col("__rank")).cast("long").alias("position")

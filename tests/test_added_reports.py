@@ -42,8 +42,8 @@ def test_reporting_gaps_small(spark):
     rows += [("b", dt.datetime(2024, 1, 1, 0, 0, 1)), ("c", dt.datetime(2024, 1, 1, 0, 0, 0)),
              ("c", dt.datetime(2024, 1, 1, 0, 0, 3)), ("c", dt.datetime(2024, 1, 1, 0, 0, 6)), (None, None)]
     df = spark.createDataFrame(rows, "device string, ts timestamp")
-    for target in (1, 2, 1000):
-        got = {r.device: r for r in quality.reporting_gaps(df, target_rows=target, bucket_seconds=4).collect()}
+    for slices in (1, 3, 20):
+        got = {r.device: r for r in quality.reporting_gaps(df, slices=slices).collect()}
         assert got["a"].n_times == 5 and got["a"].max_gap_seconds == 10.0
         assert got["a"].gap_start == dt.datetime(2024, 1, 1, 0, 0, 6)
         assert got["a"].gap_end == dt.datetime(2024, 1, 1, 0, 0, 16)

@@ -41,7 +41,7 @@ def test_mask_and_backfill_cases(spark, name, partitions):
     out = cleaning.mask_outliers(df, measures=("temp",))
     got = [r.temp for r in out.orderBy("seq").collect()]
     assert got == [None if v is None else float(v) for v in masked]
-    back = cleaning.backfill_next_valid(out, ("ts", "seq"), measures=("temp",), bucket_seconds=120, target_rows=2)
+    back = cleaning.backfill_next_valid(out, ("ts", "seq"), measures=("temp",), slices=3)
     got = [r.temp for r in back.orderBy("seq").collect()]
     assert got == [None if v is None else float(v) for v in filled]
 
@@ -78,18 +78,20 @@ def _brute_force(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out)
 
 
-@pytest.mark.parametrize("target_rows", [50, 2_000_000])
-def test_backfill_matches_brute_force(spark, target_rows):
+@pytest.mark.parametrize("slices", [1, 8, 64])
+def test_backfill_matches_brute_force(spark, slices):
     rnd = random.Random(7)
     rows = []
     for i in range(3000):
         dev = rnd.choice(["hot", "hot", "hot", "b", "c"])
         v = rnd.gauss(20, 2) if rnd.random() > 0.05 else rnd.choice([None, 500.0, -300.0])
-        rows.append((dev, i, rnd.randrange(0, 86400 * 3), v))
+        # A stuck clock: many readings of one device at the same second.
+        sec = 0 if dev == "c" and rnd.random() < 0.5 else rnd.randrange(0, 86400 * 3)
+        rows.append((dev, i, sec, v))
     df = spark.createDataFrame(rows, "device string, seq long, sec long, temp double")
     df = df.withColumn("ts", F.timestamp_seconds("sec")).drop("sec")
     got = cleaning.backfill_next_valid(cleaning.mask_outliers(df, measures=("temp",)), ("ts", "seq"),
-                                       measures=("temp",), bucket_seconds=3600, target_rows=target_rows)
+                                       measures=("temp",), slices=slices)
     got = {r.seq: r.temp for r in got.collect()}
     want = _brute_force(df.toPandas())
     for seq, t in zip(want["seq"], want["temp"]):

@@ -42,12 +42,12 @@ def test_activity_shares_sum_to_one(spark):
     assert {r.device: r.n_readings for r in rows} == {"a": 2, "b": 1, None: 1}
 
 
-@pytest.mark.parametrize("target_rows", [1, 2, 1000])
-def test_series_positions_across_buckets(spark, target_rows):
+@pytest.mark.parametrize("slices", [1, 4, 50])
+def test_series_positions_across_slices(spark, slices):
     rows = [("m1", dt.datetime(2024, 1, d, h, m)) for d in (1, 2, 3) for h in (0, 5, 5, 23) for m in (0, 7, 7, 30)]
     rows += [("m2", dt.datetime(2024, 1, 2, 3))]
     df = spark.createDataFrame(rows, "label string, ts timestamp")
-    out = series.series_positions(df, "label", "ts", bucket_seconds=86400, target_rows=target_rows).collect()
+    out = series.series_positions(df, "label", "ts", slices=slices).collect()
     got = sorted((r.ts, r.position) for r in out if r.label == "m1")
     assert [t for t, _ in got] == sorted({r[1] for r in rows if r[0] == "m1"})
     assert [p for _, p in got] == list(range(1, len(got) + 1))
