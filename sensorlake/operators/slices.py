@@ -11,7 +11,12 @@ because the tie-breaker is part of the key.  A group's rows then lie in consecut
 order.  Work runs inside ``(group, slice)`` windows, and a small
 per-slice summary carries state from one slice to the next.
 
-The slice bounds only decide where work is cut, never what the result is.
+The slice bounds only decide where work is cut, never what the result is,
+but every later step must see the *same* slices.  Range bounds come from
+sampling, and two separate computations of the same range partitioning may
+sample differently, so the sliced rows are written once to the shared work
+area and every later branch reads that table.  This also keeps the slices
+stable when an executor is lost and work is recomputed.
 """
 
 from __future__ import annotations
@@ -21,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.session import materialize
+
 # Slice number column added to the rows; increases with (group, order).
 SLICE = "__slice"
 
@@ -33,4 +40,5 @@ def add_ordered_slices(df: DataFrame, by: Sequence[str], order: Sequence[str], s
     """
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in (*by, *order)]
-    return df.repartitionByRange(n, *keys).withColumn(SLICE, F.spark_partition_id())
+    sliced = df.repartitionByRange(n, *keys).withColumn(SLICE, F.spark_partition_id())
+    return materialize(sliced, "ordered-slices")

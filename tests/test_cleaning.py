@@ -78,8 +78,8 @@ def _brute_force(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out)
 
 
-@pytest.mark.parametrize("slices", [1, 8, 64])
-def test_backfill_matches_brute_force(spark, slices):
+@pytest.mark.parametrize("slices,one_input_partition", [(1, False), (8, False), (64, False), (8, True)])
+def test_backfill_matches_brute_force(spark, slices, one_input_partition):
     rnd = random.Random(7)
     rows = []
     for i in range(3000):
@@ -90,6 +90,10 @@ def test_backfill_matches_brute_force(spark, slices):
         rows.append((dev, i, sec, v))
     df = spark.createDataFrame(rows, "device string, seq long, sec long, temp double")
     df = df.withColumn("ts", F.timestamp_seconds("sec")).drop("sec")
+    if one_input_partition:
+        # One skewed input partition and a column the fill does not read: both change how
+        # Spark samples range bounds, which must not change the result.
+        df = df.coalesce(1).withColumn("note", F.concat(F.lit("n"), F.col("seq").cast("string")))
     got = cleaning.backfill_next_valid(cleaning.mask_outliers(df, measures=("temp",)), ("ts", "seq"),
                                        measures=("temp",), slices=slices)
     got = {r.seq: r.temp for r in got.collect()}
