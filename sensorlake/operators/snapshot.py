@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.schema import DEFAULT_ANCHOR
+from sensorlake.session import materialize
 
 
 def anchor_max_ts(readings: DataFrame, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
@@ -29,9 +30,18 @@ def anchor_cutoff(readings: DataFrame, anchor: str = DEFAULT_ANCHOR) -> Column:
     return anchor_max_ts(readings, anchor).scalar()
 
 
-def anchor_snapshot(readings: DataFrame, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
-    """Rows of every device with ``ts <= cutoff``; NULL ts fails, no anchor rows gives no rows."""
-    return readings.filter(F.col("ts") <= anchor_cutoff(readings, anchor))
+def anchor_snapshot(readings: DataFrame, anchor: str = DEFAULT_ANCHOR, fixed: bool = False) -> DataFrame:
+    """Rows of every device with ``ts <= cutoff``; NULL ts fails, no anchor rows gives no rows.
+
+    With ``fixed`` the one-row cutoff is computed now and written to the
+    work area, so plans that read the snapshot in several jobs (statistics,
+    then means) scan for the anchor's latest reading once, not once per job.
+    """
+    if fixed:
+        cutoff = materialize(anchor_max_ts(readings, anchor), "cutoff").scalar()
+    else:
+        cutoff = anchor_cutoff(readings, anchor)
+    return readings.filter(F.col("ts") <= cutoff)
 
 
 def hidden_after_cutoff(readings: DataFrame, anchor: str = DEFAULT_ANCHOR) -> DataFrame:

@@ -34,8 +34,12 @@ from sensorlake.schema import DEFAULT_ANCHOR, MEASURES
 
 
 def labelled_snapshot(readings: DataFrame, registry: DataFrame, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
-    """Snapshot rows of registered devices, with their label."""
-    return label_readings(anchor_snapshot(readings, anchor), registry)
+    """Snapshot rows of registered devices, with their label.
+
+    The cutoff is fixed once, because the snapshot feeds two jobs (band
+    statistics, then means).
+    """
+    return label_readings(anchor_snapshot(readings, anchor, fixed=True), registry)
 
 
 def dashboard_means(readings: DataFrame, registry: DataFrame, anchor: str = DEFAULT_ANCHOR,

@@ -15,10 +15,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Settings for large clusters and inputs (tens of terabytes and more).  Many
+# initial shuffle partitions that adaptive execution merges down to the
+# advisory size, so no stage has to guess a fixed count; splits of skewed
+# shuffle partitions; file splits near the advisory size; and a broadcast
+# threshold that admits per-device statistics of a large fleet (about 350
+# bytes per device) while larger tables fall back to shuffle joins.
+LARGE_SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def build_session(master: str = "local[*]", app_name: str = "sensorlake", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, adaptive execution, no web UI."""
+    """A session with the settings the jobs assume: UTC, adaptive execution, no web UI.
+
+    For a cluster, pass ``extra=LARGE_SCALE_SETTINGS`` (and set
+    ``spark.checkpoint.dir`` to shared storage).
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
