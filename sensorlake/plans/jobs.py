@@ -9,6 +9,8 @@ source.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -287,6 +289,11 @@ _COORDINATES_FIRST = ("topic", "partition", "offset", *READING_COLUMNS)
 
 
 def _message_stream(spark: SparkSession, folder: str, topic_list=None):
+    """The message table streamed as a topic log: its own folder if it is one, else its file in ``folder``."""
+    path = tables.table_path(folder, "sensor_messages")
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isdir(local):
+        return topics.read_files_stream(spark, path, topic_list)
     return topics.read_files_stream(spark, folder, topic_list, file_glob=MESSAGES_FILE)
 
 

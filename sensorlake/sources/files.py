@@ -54,9 +54,15 @@ def write_json_lines_by(readings: DataFrame, folder_col: str, path: str) -> None
     reading order, NULL fields left out, UTC millisecond times), so data
     files end in ``.json``.  Every line is a full reading, device included,
     so a folder read alone still says whose readings it holds.
+
+    The ``rebalance`` hint groups rows by folder before writing, so each
+    task writes few folders instead of every task writing a small file into
+    every folder; adaptive execution splits a hot device's share over
+    several tasks of the advisory size.
     """
     (
         readings.select(*READING_COLUMNS, folder_col)
+        .hint("rebalance", folder_col)
         .write.mode("overwrite")
         .partitionBy(folder_col)
         .option("timestampFormat", WIRE_TIMESTAMP_FORMAT)
