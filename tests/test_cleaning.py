@@ -114,3 +114,18 @@ def test_mask_keeps_rows_and_only_nulls_values(spark, sf001):
     bad = changed.filter((F.col("co").isNotNull() & ~F.col("co").eqNullSafe(F.col("o_co"))) |
                          (F.col("temp").isNotNull() & ~F.col("temp").eqNullSafe(F.col("o_temp"))))
     assert bad.count() == 0
+
+
+def test_ordered_slices_split_a_hot_device_evenly(spark):
+    from sensorlake.operators.slices import SLICE, add_ordered_slices
+    # 90% of the rows belong to one device, half of those at one stuck timestamp.
+    hot = spark.range(0, 9000).select(F.lit("hot").alias("device"), F.col("id").alias("seq"),
+                                      F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id")).alias("sec"))
+    cold = spark.range(9000, 10000).select(F.lit("cold").alias("device"), F.col("id").alias("seq"), F.col("id").alias("sec"))
+    df = hot.unionByName(cold).withColumn("ts", F.timestamp_seconds("sec")).drop("sec")
+    sliced = add_ordered_slices(df, ["device"], ["ts", "seq"], slices=10)
+    sizes = [r["count"] for r in sliced.groupBy(SLICE).count().collect()]
+    assert sum(sizes) == 10000
+    assert max(sizes) <= 2 * 10000 / 10
+    per_hot_slice = sliced.filter(F.col("device") == "hot").groupBy(SLICE).count().count()
+    assert per_hot_slice >= 8
