@@ -97,3 +97,16 @@ def test_json_sink_by_label_reads_back_its_rows(spark, sf001):
     ok, why = same_rows(decoded.collect(), want.collect())
     assert ok, why
     assert '"device":' in back.first().value
+
+
+def test_publish_then_ingest_end_to_end(spark, sf001):
+    from sensorlake.sources import files
+    work = new_work_dir(spark, "test-e2e")
+    log, store, ck = f"{work}/log", BatchStore(f"{work}/store"), f"{work}/ck"
+    lines = files.archive_line_files(tables.archive_lines(spark, sf001))
+    topics.publish_files(topics.archive_lines_to_messages(lines, tables.registry(spark, sf001)), log)
+    ingest.run_until_caught_up(topics.read_files_stream(spark, log), store, ck, with_coordinates=False)
+    routed = lines.join(tables.registry(spark, sf001).select("archive"), "archive")
+    want = routed.select(wire.decode_reading(F.col("value")).alias("r")).select("r.*")
+    ok, why = same_rows(store.read(spark).collect(), want.collect())
+    assert ok, why
