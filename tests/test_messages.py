@@ -123,3 +123,51 @@ def test_outlier_backfill_matches_brute_force(spark, folder):
     want_rows = [k + v for k, v in want.items()]
     ok, why = same_rows(jobs.outlier_backfill(spark, folder).collect(), want_rows)
     assert ok, why
+
+
+def test_messages_backfilled_series_matches_brute_force(spark, folder):
+    import math
+    registry = {r["device"]: r["label"] for r in pq.read_table(f"{folder}/device_registry.parquet").to_pylist()}
+    rows = []
+    for m in _messages(folder):
+        r = decode(m["value"])
+        rows.append((r, (m["topic"], m["partition"], m["offset"])))
+    anchor_ts = [r[0] for r, _ in rows if r[1] == "02:5e:a1:3c:07:d4" and r[0] is not None]
+    if not anchor_ts:
+        assert jobs.messages_backfilled_series(spark, folder).count() == 0
+        return
+    cutoff = max(anchor_ts)
+    kept = [(r, k) for r, k in rows if r[0] is not None and r[0] <= cutoff and r[1] in registry]
+    by_dev = collections.defaultdict(list)
+    for r, k in kept:
+        by_dev[r[1]].append((r, k))
+    sums = collections.defaultdict(lambda: [0.0, 0])
+    keys = set()
+    for dev, items in by_dev.items():
+        items.sort(key=lambda x: (x[0][0], x[1]))
+        for i, name in ((2, "co"), (3, "humidity"), (5, "lpg"), (7, "smoke"), (8, "temp")):
+            vals = [None if (x[0][i] is None or math.isnan(x[0][i])) else x[0][i] for x in items]
+            present = [v for v in vals if v is not None]
+            keep = [False] * len(vals)
+            if len(present) >= 2 and all(math.isfinite(v) for v in present):
+                mean = sum(present) / len(present)
+                sd = math.sqrt(sum((v - mean) ** 2 for v in present) / (len(present) - 1))
+                lo, hi = (mean - 2 * sd, mean + 2 * sd) if min(present) != max(present) else (present[0], present[0])
+                keep = [v is not None and lo <= v <= hi for v in vals]
+            filled = [v if k else None for v, k in zip(vals, keep)]
+            nxt = None
+            for j in range(len(filled) - 1, -1, -1):
+                if filled[j] is None:
+                    filled[j] = nxt
+                else:
+                    nxt = filled[j]
+            for (r, _), v in zip(items, filled):
+                key = (registry[dev], r[0], name)
+                keys.add(key)
+                if v is not None:
+                    sums[key][0] += v
+                    sums[key][1] += 1
+    want = [(lab, ts, name, (sums[(lab, ts, name)][0] / sums[(lab, ts, name)][1]) if sums[(lab, ts, name)][1] else None)
+            for lab, ts, name in keys]
+    ok, why = same_rows(jobs.messages_backfilled_series(spark, folder).collect(), want)
+    assert ok, why
