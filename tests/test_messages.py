@@ -171,3 +171,21 @@ def test_messages_backfilled_series_matches_brute_force(spark, folder):
             for lab, ts, name in keys]
     ok, why = same_rows(jobs.messages_backfilled_series(spark, folder).collect(), want)
     assert ok, why
+
+
+def test_json_encode_lines_decode_back(spark, folder):
+    import json
+    rows = pq.read_table(f"{folder}/sensor_readings.parquet").to_pylist()
+    want = []
+    for r in rows:
+        ts = r["ts"]
+        if ts is not None:
+            ts = ts.replace(tzinfo=None, microsecond=ts.microsecond // 1000 * 1000)
+        want.append((ts, r["device"], r["co"], r["humidity"], r["light"], r["lpg"], r["motion"], r["smoke"], r["temp"]))
+    lines = [r.value for r in jobs.json_encode(spark, folder).collect()]
+    got = [decode(line.encode("utf-8")) for line in lines]
+    ok, why = same_rows(got, want)
+    assert ok, why
+    keys = list(json.loads(lines[0].replace("NaN", "null").replace("Infinity", "null")))
+    order = ["ts", "device", "co", "humidity", "light", "lpg", "motion", "smoke", "temp"]
+    assert keys == [k for k in order if k in keys]
