@@ -110,3 +110,16 @@ def test_publish_then_ingest_end_to_end(spark, sf001):
     want = routed.select(wire.decode_reading(F.col("value")).alias("r")).select("r.*")
     ok, why = same_rows(store.read(spark).collect(), want.collect())
     assert ok, why
+
+
+def test_json_sink_rerun_replaces(spark, sf001):
+    from sensorlake.operators import devices
+    from sensorlake.sources import files
+    out = new_work_dir(spark, "test-rerun")
+    labelled = devices.label_readings(tables.readings(spark, sf001), tables.registry(spark, sf001))
+    files.write_json_lines_by(labelled, "label", out)
+    files.write_json_lines_by(labelled, "label", out)
+    back = files.scan_json_lines_by(spark, out, "label")
+    assert back.count() == labelled.count()
+    m1 = back.filter(F.col("label") == "m1").select(wire.decode_reading(F.col("value"))["device"].alias("d"))
+    assert {r.d for r in m1.distinct().collect()} == {"02:5e:a1:3c:07:d4"}
