@@ -19,7 +19,7 @@ from sensorlake.functions.wire import encode_readings
 from sensorlake.operators import cleaning, devices, quality, series, snapshot
 from sensorlake.operators.quality import duplicate_groups
 from sensorlake.plans import dashboard
-from sensorlake.schema import DEFAULT_ANCHOR, MEASURES, READING_COLUMNS
+from sensorlake.schema import DECODED_SCHEMA, DEFAULT_ANCHOR, MEASURES, READING_COLUMNS, READING_SCHEMA
 from sensorlake.session import materialize, new_work_dir
 from sensorlake.sources import files, tables, topics
 from sensorlake.sources.store import BatchStore
@@ -302,7 +302,7 @@ def ingest_topics_to_store(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "ingest")
     store = BatchStore(f"{work}/store")
     ingest.run_until_caught_up(_message_stream(spark, folder), store, f"{work}/checkpoint", with_coordinates=False)
-    return store.read(spark).select(*READING_COLUMNS)
+    return store.read(spark, READING_SCHEMA).select(*READING_COLUMNS)
 
 
 def stream_ingest_available_now(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,7 +310,7 @@ def stream_ingest_available_now(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "ingest-now")
     store = BatchStore(f"{work}/store")
     ingest.run_until_caught_up(_message_stream(spark, folder), store, f"{work}/checkpoint")
-    return store.read(spark).select(*_COORDINATES_FIRST)
+    return store.read(spark, DECODED_SCHEMA).select(*_COORDINATES_FIRST)
 
 
 def topic_stream_source(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,13 @@ MESSAGE_SCHEMA = T.StructType(
 # Coordinates that identify one message.
 MESSAGE_KEY: tuple[str, ...] = ("topic", "partition", "offset")
 
+# A decoded message: the reading followed by its coordinates.
+DECODED_SCHEMA = T.StructType(
+    READING_SCHEMA.fields
+    + [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+       T.StructField("offset", T.LongType())]
+)
+
 # The device whose latest reading bounds every dashboard snapshot.
 DEFAULT_ANCHOR = "02:5e:a1:3c:07:d4"
 

@@ -123,3 +123,13 @@ def test_json_sink_rerun_replaces(spark, sf001):
     assert back.count() == labelled.count()
     m1 = back.filter(F.col("label") == "m1").select(wire.decode_reading(F.col("value"))["device"].alias("d"))
     assert {r.d for r in m1.distinct().collect()} == {"02:5e:a1:3c:07:d4"}
+
+
+def test_empty_log_gives_empty_store(spark, sf001):
+    from sensorlake.schema import DECODED_SCHEMA
+    work = new_work_dir(spark, "test-empty")
+    log = f"{work}/log"
+    tables.messages(spark, sf001).limit(0).write.parquet(log)
+    store = BatchStore(f"{work}/store")
+    ingest.run_until_caught_up(topics.read_files_stream(spark, log), store, f"{work}/ck")
+    assert store.read(spark, DECODED_SCHEMA).count() == 0
