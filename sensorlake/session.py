@@ -99,4 +99,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so the read needs no footer inference.
+    return spark.read.schema(df.schema).parquet(path)
