@@ -133,3 +133,13 @@ def test_empty_log_gives_empty_store(spark, sf001):
     store = BatchStore(f"{work}/store")
     ingest.run_until_caught_up(topics.read_files_stream(spark, log), store, f"{work}/ck")
     assert store.read(spark, DECODED_SCHEMA).count() == 0
+
+
+def test_skip_existing_refuses_a_used_checkpoint(spark, sf001):
+    import pytest
+    work = new_work_dir(spark, "test-used-ck")
+    ck = f"{work}/ck"
+    stream = topics.read_files_stream(spark, sf001, file_glob=jobs.MESSAGES_FILE)
+    ingest.run_until_caught_up(stream, BatchStore(f"{work}/store"), ck)
+    with pytest.raises(ValueError):
+        topics.skip_existing(topics.read_files_stream(spark, sf001, file_glob=jobs.MESSAGES_FILE), ck)
