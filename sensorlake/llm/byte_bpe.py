@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,10 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Entries after which a memo starts anew; they bound memory and change no result.
 KEPT_PIECES = 400_000
-KEPT_PAIRS = 1_000_000
+KEPT_PAIRS = 500_000
+# Stands for the last token of the empty prefix.
+START = -1
+SHALLOW = 100
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -47,50 +51,62 @@ class PrefixEncoder:
         self._side_by_side: dict[tuple[int, int], bool] = {}
 
     def encode(self, piece: bytes) -> list[int]:
-        """The token ids of one piece."""
+        """The token ids of one piece; only the prefixes that the encoding asks for are filled in."""
         whole = self.ranks.get(piece)
-        return [whole] if whole is not None else self.walk_back(piece, self.last_tokens(piece))
-
-    def last_tokens(self, piece: bytes, known: list[int] | None = None) -> list[int]:
-        """The last token of the encoding of each non-empty prefix; ``known`` has those of the first prefixes."""
-        last = [] if known is None else known
-        find, seen, longest = self.ranks.get, self._side_by_side.get, self.longest
-        for end in range(len(last) + 1, len(piece) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = find(piece[start:end])
-                if token is None:
-                    continue
-                pair = (last[start - 1] if start else -1, token)
-                fits = seen(pair)
-                if self.can_follow(*pair) if fits is None else fits:
-                    last.append(token)
-                    break
-            else:
-                raise ValueError(f"the vocabulary lacks byte {piece[end - 1]}")
-        return last
+        if whole is not None:
+            return [whole]
+        last: list[int | None] = [START, *repeat(None, len(piece))]
+        for end in range(SHALLOW, len(piece), SHALLOW):  # keeps the recursion shallow in long pieces
+            self.last_token(piece, end, last)
+        self.last_token(piece, len(piece), last)
+        return self.walk_back(last)
+
+    def last_token(self, piece: bytes, end: int, last: list[int | None]) -> int:
+        """The last token of the encoding of ``piece[:end]``, stored in ``last[end]`` like those of the prefixes it needs."""
+        seen, find = self._side_by_side.get, self.ranks.get
+        for start in range(end - self.longest if end > self.longest else 0, end):
+            token = find(piece[start:end])
+            if token is None:
+                continue
+            left = last[start]
+            if left is None:
+                left = self.last_token(piece, start, last)
+            fits = seen((left, token))
+            if self.can_follow(left, token) if fits is None else fits:
+                last[end] = token
+                return token
+        raise ValueError(f"the vocabulary lacks byte {piece[end - 1]}")
+
+    def append(self, piece: bytes, last: list[int | None], more: bytes) -> bytes:
+        """``piece`` with ``more`` at its end; its table ``last`` (``[START]`` for an empty piece) grows in place."""
+        piece += more
+        for end in range(len(last), len(piece) + 1):
+            last.append(None)
+            self.last_token(piece, end, last)
+        return piece
+
+    def replace(self, piece: bytes, last: list[int | None], start: int, stop: int, by: bytes) -> tuple[bytes, list[int | None]]:
+        """The piece with ``piece[start:stop]`` replaced, and its full table, computed anew only near the edit."""
+        edited, table = piece[:start] + by + piece[stop:], last[:start + 1]
+        same, shift = 0, len(by) - (stop - start)
+        for end in range(start + 1, len(edited) + 1):
+            table.append(None)
+            token = self.last_token(edited, end, table)
+            same = same + 1 if end >= start + len(by) and token == last[end - shift] else 0
+            if same > self.longest:  # nothing further on can see the edit
+                return edited, table + last[end - shift + 1:]
+        return edited, table
 
-    def walk_back(self, piece: bytes, last: list[int]) -> list[int]:
+    def walk_back(self, last: list[int | None]) -> list[int]:
         """The encoding that a table of last tokens stands for."""
-        found, end = [], len(piece)
+        found, end = [], len(last) - 1
         while end:
-            found.append(last[end - 1])
+            found.append(last[end])
             end -= len(self.tokens[found[-1]])
         return found[::-1]
 
-    def replace(self, piece: bytes, last: list[int], start: int, stop: int, by: bytes) -> tuple[bytes, list[int]]:
-        """The piece with ``piece[start:stop]`` replaced, and its table, computed anew only near the edit."""
-        edited, table, shift = piece[:start] + by + piece[stop:], last[:start], len(by) - (stop - start)
-        same = 0
-        for end in range(start + 1, len(edited) + 1):
-            self.last_tokens(edited[:end], table)
-            unchanged = end > start + len(by) and table[-1] == last[end - 1 - shift]
-            same = same + 1 if unchanged else 0
-            if same >= self.longest:  # nothing further on can see the edit
-                return edited, table + last[end - shift:]
-        return edited, table
-
     def can_follow(self, left: int, right: int) -> bool:
-        """Whether ``right`` can come directly after ``left`` (-1: at the start) in an encoding."""
+        """Whether ``right`` can come directly after ``left`` (or at the ``START``) in an encoding."""
         pair = (left, right)
         known = self._side_by_side.get(pair)
         if known is None:
@@ -101,7 +117,7 @@ class PrefixEncoder:
 
     def _compatible(self, left: int, right: int) -> bool:
         after = self._merges(right)
-        if after is None or left == -1:
+        if after is None or left == START:
             return after is not None
         # Two tokens stay apart unless parts that touch at the border would merge before either is taken up.
         rank_of = self.ranks.get
