@@ -49,9 +49,11 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0, id_col: str = "
         sizes.alias("b"), (F.col("a.shard") == F.col("b.shard")) & (F.col("b.bucket") < F.col("a.bucket")), "left"
     ).groupBy("a.shard", "a.bucket").agg(F.coalesce(F.sum("b.count"), F.lit(0)).alias("first"))
     starts = materialize(starts, "bucket-starts")
-    # Sorting before the shuffle makes its outcome independent of the order in which rows arrive.
+    # A fixed number of partitions, buckets in order, and sorted rows make the shuffle's outcome
+    # independent of the order in which rows arrive, so a repeated task gives the same slots.
     shuffled = (
-        placed.repartition("shard", "bucket").groupBy("shard", "bucket")
+        placed.repartition(int(buckets * shards), "shard", "bucket").sortWithinPartitions("shard", "bucket")
+        .groupBy("shard", "bucket")
         .agg(F.shuffle(F.sort_array(F.collect_list("row")), seed).alias("rows"))
     )
     return (
