@@ -39,6 +39,11 @@ DEFAULT_SIGMAS = 2.0
 _CANCELLATION_LIMIT = 1e-6
 
 
+# A power of two, so that scaling by it loses no digits, and the magnitude below which squares need it.
+_SCALE = 2.0 ** 540
+_SMALLEST_SQUARED = 2.0 ** -400
+
+
 def _stat(measure: str, stat: str) -> str:
     return f"{measure}__{stat}"
 
@@ -60,11 +65,35 @@ def measure_stats(readings: DataFrame, by: Sequence[str] = ("device",), measures
             F.sum(finite * finite).alias(_stat(m, "sumsq")),
             F.avg(v).alias(_stat(m, "mean")),
             F.stddev_samp(finite).alias(_stat(m, "sd")),
+            # Once more at other scales, for groups whose squares leave the range of a double.
+            F.avg(finite / _SCALE).alias(_stat(m, "mean_large")),
+            F.stddev_samp(finite / _SCALE).alias(_stat(m, "sd_large")),
+            F.stddev_samp(finite * _SCALE).alias(_stat(m, "sd_small")),
             F.min(v).alias(_stat(m, "min")),
             F.max(v).alias(_stat(m, "max")),
             F.count(F.when(v.isin(float("inf"), float("-inf")), True)).alias(_stat(m, "ninf")),
         ]
-    return readings.groupBy(*by).agg(*aggs)
+    stats = readings.groupBy(*by).agg(*aggs)
+    chosen = {}
+    for m in measures:
+        mean, sd, large, small = _stat(m, "mean"), _stat(m, "sd"), _is_large(m), _is_small(m)
+        chosen[mean] = F.when(large & (F.col(_stat(m, "ninf")) == 0), F.col(f"{mean}_large") * _SCALE).otherwise(F.col(mean))
+        chosen[sd] = F.when(large, F.col(f"{sd}_large") * _SCALE).when(small, F.col(f"{sd}_small") / _SCALE).otherwise(F.col(sd))
+    return stats.withColumns(chosen).drop(*(_stat(m, c) for m in measures for c in ("mean_large", "sd_large", "sd_small")))
+
+
+def _largest(m: str) -> Column:
+    return F.greatest(F.abs(F.col(_stat(m, "min"))), F.abs(F.col(_stat(m, "max"))))
+
+
+def _is_large(m: str) -> Column:
+    """Whether squares of the group's values may overflow."""
+    return _largest(m) > 1 / _SMALLEST_SQUARED
+
+
+def _is_small(m: str) -> Column:
+    """Whether squares of the group's values may vanish."""
+    return _largest(m) < _SMALLEST_SQUARED
 
 
 def _mean(m: str) -> Column:
@@ -136,13 +165,14 @@ def band_constants(stats: DataFrame, by: Sequence[str], measures: Sequence[str]
         cols += [
             # 0: mask every value, 1: keep every present value, 2: test by sums, 3: test by moments
             F.when(~usable, F.lit(0)).when(constant, F.lit(1))
-            .when(spread > F.lit(_CANCELLATION_LIMIT) * n * q, F.lit(2)).otherwise(F.lit(3)).alias(_stat(m, "rule")),
+            .when(~_is_large(m) & ~_is_small(m) & (spread > F.lit(_CANCELLATION_LIMIT) * n * q), F.lit(2)).otherwise(F.lit(3)).alias(_stat(m, "rule")),
             n.alias(_stat(m, "nd")),
             s.alias(_stat(m, "sum")),
             (n - 1).alias(_stat(m, "nm1")),
             (k2 * n * spread).alias(_stat(m, "limit_sums")),
             F.col(_stat(m, "mean")).alias(_stat(m, "mean")),
-            (k2 * sd * sd).alias(_stat(m, "limit_moments")),
+            sd.alias(_stat(m, "sd")),
+            F.lit(float(sigmas)).alias(_stat(m, "sigmas")),
         ]
     return stats.select(*cols)
 
@@ -159,7 +189,7 @@ def keeps_value(m: str) -> Column:
     inside = (
         F.when(rule == 1, F.lit(True))
         .when(rule == 2, dev * dev * F.col(_stat(m, "nm1")) <= F.col(_stat(m, "limit_sums")))
-        .when(rule == 3, off * off <= F.col(_stat(m, "limit_moments")))
+        .when(rule == 3, F.abs(off) / F.col(_stat(m, "sigmas")) <= F.col(_stat(m, "sd")))
         .otherwise(F.lit(False))
     )
     return v.isNotNull() & F.coalesce(inside, F.lit(False))

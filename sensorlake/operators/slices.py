@@ -31,14 +31,18 @@ from sensorlake.session import materialize
 # Slice number column added to the rows; increases with (group, order).
 SLICE = "__slice"
 
+# Rows of one slice, on average.
+SLICE_ROWS = 1_000_000
+
 
 def add_ordered_slices(df: DataFrame, by: Sequence[str], order: Sequence[str], slices: int | None = None) -> DataFrame:
     """``df`` range-partitioned on ``(*by, *order)`` with the slice number in ``__slice``.
 
-    ``slices`` defaults to ``spark.sql.shuffle.partitions``.  Within a group,
-    a higher slice number holds only later rows.
+    ``slices`` defaults to one per ``SLICE_ROWS`` rows, and at least
+    ``spark.sql.shuffle.partitions``, so slices keep their size as the input
+    grows.  Within a group, a higher slice number holds only later rows.
     """
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // SLICE_ROWS))
     keys = [F.col(c).asc_nulls_first() for c in (*by, *order)]
     sliced = df.repartitionByRange(n, *keys).withColumn(SLICE, F.spark_partition_id())
     return materialize(sliced, "ordered-slices")

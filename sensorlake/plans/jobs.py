@@ -9,7 +9,6 @@ source.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -282,19 +281,17 @@ def json_sink_by_device(spark: SparkSession, folder: str) -> DataFrame:
 # Topics of the three dashboard devices.
 DASHBOARD_TOPICS = ("unit-1", "unit-2", "unit-3")
 
-# The message table's file inside a dataset folder, streamed as a topic log.
-MESSAGES_FILE = "sensor_messages.parquet"
-
 _COORDINATES_FIRST = ("topic", "partition", "offset", *READING_COLUMNS)
 
 
 def _message_stream(spark: SparkSession, folder: str, topic_list=None):
-    """The message table streamed as a topic log: its own folder if it is one, else its file in ``folder``."""
+    """The message table streamed as a topic log: a file or a folder of files, on any storage.
+
+    A stream reads folders or glob patterns; as a pattern that matches only
+    itself, the table's path works for both.
+    """
     path = tables.table_path(folder, "sensor_messages")
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isdir(local):
-        return topics.read_files_stream(spark, path, topic_list)
-    return topics.read_files_stream(spark, folder, topic_list, file_glob=MESSAGES_FILE)
+    return topics.read_files_stream(spark, f"{path[:-1]}[{path[-1]}]", topic_list)
 
 
 def ingest_topics_to_store(spark: SparkSession, folder: str) -> DataFrame:

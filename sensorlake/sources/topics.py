@@ -16,12 +16,13 @@ Messages are unkeyed, as the sensors send them.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.session import path_exists
+
 from sensorlake.schema import MESSAGE_SCHEMA
 
 KAFKA_FORMAT = "kafka"
@@ -107,11 +108,10 @@ def skip_existing(records: DataFrame, checkpoint: str) -> None:
     Consumes everything present now with a no-op sink and commits it, so a
     query started afterwards on the same checkpoint only sees records added
     later.  Only for a new checkpoint: on one with progress it would drop
-    the records not yet consumed, so an existing local checkpoint folder is
-    refused.
+    the records not yet consumed, so a checkpoint that has offsets is refused,
+    whatever storage it is on.
     """
-    local = checkpoint[len("file:"):] if checkpoint.startswith("file:") else checkpoint
-    if "://" not in local and os.path.exists(f"{local}/offsets"):
+    if path_exists(records.sparkSession, f"{checkpoint}/offsets"):
         raise ValueError(f"checkpoint {checkpoint} already has progress")
     query = (
         records.writeStream.foreachBatch(lambda df, batch_id: None)

@@ -27,10 +27,10 @@ def test_ingest_stores_one_row_per_message(spark, sf001):
 def test_available_now_then_nothing_new_adds_nothing(spark, sf001):
     work = new_work_dir(spark, "test-ingest")
     store, ck = BatchStore(f"{work}/store"), f"{work}/ck"
-    stream = topics.read_files_stream(spark, sf001, file_glob=jobs.MESSAGES_FILE)
+    stream = topics.read_files_stream(spark, sf001, file_glob="sensor_messages.parquet")
     ingest.run_until_caught_up(stream, store, ck)
     first = store.read(spark).count()
-    ingest.run_until_caught_up(topics.read_files_stream(spark, sf001, file_glob=jobs.MESSAGES_FILE), store, ck)
+    ingest.run_until_caught_up(topics.read_files_stream(spark, sf001, file_glob="sensor_messages.parquet"), store, ck)
     assert store.read(spark).count() == first == tables.messages(spark, sf001).count()
 
 
@@ -139,7 +139,7 @@ def test_skip_existing_refuses_a_used_checkpoint(spark, sf001):
     import pytest
     work = new_work_dir(spark, "test-used-ck")
     ck = f"{work}/ck"
-    stream = topics.read_files_stream(spark, sf001, file_glob=jobs.MESSAGES_FILE)
+    stream = topics.read_files_stream(spark, sf001, file_glob="sensor_messages.parquet")
     ingest.run_until_caught_up(stream, BatchStore(f"{work}/store"), ck)
     with pytest.raises(ValueError):
-        topics.skip_existing(topics.read_files_stream(spark, sf001, file_glob=jobs.MESSAGES_FILE), ck)
+        topics.skip_existing(topics.read_files_stream(spark, sf001, file_glob="sensor_messages.parquet"), ck)
