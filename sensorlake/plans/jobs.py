@@ -9,7 +9,6 @@ source.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -268,6 +267,17 @@ def messages_backfilled_series(spark: SparkSession, folder: str) -> DataFrame:
                                       backfill_order=("ts", "topic", "partition", "offset"))
 
 
+def stored_backfilled_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard series from the stored readings with the opt-in back-fill; the arrival sequence breaks ties in time."""
+    stored = tables.load_table(spark, folder, "sequenced_readings")
+    return dashboard.dashboard_series(stored, tables.registry(spark, folder), ANCHOR, backfill_order=("ts", "seq"))
+
+
+def deduplicated_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored readings repaired after replays: the first arrival of each, written as a new table."""
+    return materialize(quality.first_arrivals(tables.load_table(spark, folder, "sequenced_readings")), "repaired-store")
+
+
 def json_sink_by_device(spark: SparkSession, folder: str) -> DataFrame:
     """Registered readings written as JSON lines, one folder per label, and read back."""
     out = new_work_dir(spark, "json-by-label")
