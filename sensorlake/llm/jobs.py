@@ -18,6 +18,8 @@ from sensorlake.llm import (byte_bpe, chat, decontaminate, embedding_dedup, lang
 from sensorlake.sources.tables import load_table
 
 SHARDS = 16
+# Labels up to which they are sent to every task: an id and a number each, about 100 MB in all.
+SENT_LABELS = 4_000_000
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +65,8 @@ def held_out(parts: int, part: int) -> Column:
 def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
     """The quality model learned from the labelled documents that are not held out."""
     labels = load_table(spark, folder, "labels").where("quality is not null").select("doc_id", F.col("quality").alias("label"))
+    if labels.count() <= SENT_LABELS:  # the texts then stay where they are read; more labels are joined by a shuffle
+        labels = F.broadcast(labels)
     return quality.train_quality(load_table(spark, folder, "documents").where(~held_out(5, 0)).select("doc_id", "text").join(labels, "doc_id"))
 
 
