@@ -16,7 +16,7 @@ import inspect
 import sys
 
 from sensorlake.plans import jobs
-from sensorlake.session import LARGE_SCALE_SETTINGS, build_session
+from sensorlake.session import LARGE_SCALE_SETTINGS, build_session, temporary_work
 
 
 def job_names() -> list[str]:
@@ -46,7 +46,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = build_session(args.master, f"sensorlake-{args.job}", extra=LARGE_SCALE_SETTINGS if args.large_scale else None)
     try:
-        getattr(jobs, args.job)(spark, args.folder).write.mode("overwrite").parquet(args.output)
+        with temporary_work(spark):
+            getattr(jobs, args.job)(spark, args.folder).write.mode("overwrite").parquet(args.output)
     finally:
         spark.stop()
     return 0

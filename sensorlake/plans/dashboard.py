@@ -100,7 +100,7 @@ def masked_counts(readings: DataFrame, registry: DataFrame, anchor: str = DEFAUL
 def temperature_series(readings: DataFrame, registry: DataFrame, anchor: str = DEFAULT_ANCHOR,
                        sigmas: float = DEFAULT_SIGMAS) -> DataFrame:
     """``(label, ts, temp)``: the temperature chart."""
-    return dashboard_means(readings, registry, anchor, MEASURES, sigmas).select("label", "ts", "temp")
+    return dashboard_means(readings, registry, anchor, ("temp",), sigmas).select("label", "ts", "temp")
 
 
 def series_order(readings: DataFrame, registry: DataFrame, anchor: str = DEFAULT_ANCHOR) -> DataFrame:

@@ -10,11 +10,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# Tables that materialize() wrote inside the innermost open temporary_work().
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 # Settings for large clusters and inputs (tens of terabytes and more).  Many
 # initial shuffle partitions that adaptive execution merges down to the
 # advisory size, so no stage has to guess a fixed count; splits of skewed
@@ -87,10 +93,57 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the file system it belongs to."""
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` with the file system that it belongs to."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any storage."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a glob pattern, on any storage."""
+    fs, hadoop_path = _hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(hadoop_path) or []]
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    return fs.getContentSummary(hadoop_path).getLength()
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, the sign that what lies beside it is complete."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    fs.create(hadoop_path, False).close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run."""
+    fs, hadoop_path = _hadoop_path(spark, path)
+    fs.delete(hadoop_path, True)
+
+
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables written inside the block when it ends.
+
+    Results have to be written or collected before that, since they may read
+    those tables.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in made:
+            remove_folder(spark, path)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -101,9 +154,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     join strategy from the table's real size: a written table carries exact
     size statistics, so Spark broadcasts it only while it is under
     ``spark.sql.autoBroadcastJoinThreshold`` and uses a shuffle join beyond.
+    The table stays until the enclosing :func:`temporary_work` ends, or for
+    good without one.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
+    made = _temporary.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     # The schema is known, so the read needs no footer inference.
     return spark.read.schema(df.schema).parquet(path)
