@@ -120,7 +120,12 @@ def device_stats(readings: DataFrame, by: Sequence[str] = ("device",), measures:
     ``mean -+ sigmas*std`` and collapses to the common value for a constant
     group.
     """
-    stats = measure_stats(readings, by, measures)
+    return stats_in_rows(measure_stats(readings, by, measures), by, measures, sigmas, with_bounds)
+
+
+def stats_in_rows(stats: DataFrame, by: Sequence[str] = ("device",), measures: Sequence[str] = MEASURES,
+                  sigmas: float = DEFAULT_SIGMAS, with_bounds: bool = False) -> DataFrame:
+    """The result of :func:`measure_stats` in the long form of :func:`device_stats`."""
     rows = []
     for m in measures:
         mean, std = _mean(m), _std(m)

@@ -21,7 +21,7 @@ from sensorlake.schema import DECODED_SCHEMA, DEFAULT_ANCHOR, MEASURES, READING_
 from sensorlake.session import materialize, new_work_dir
 from sensorlake.sources import files, tables, topics
 from sensorlake.sources.store import BatchStore
-from sensorlake.streaming import ingest, refresh
+from sensorlake.streaming import alerts, ingest, refresh, rollup
 
 ANCHOR = DEFAULT_ANCHOR
 
@@ -365,6 +365,23 @@ def live_dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return out.series(spark)
 
 
+def streaming_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly summary per device, brought up to date by every micro-batch; late messages revise their hour."""
+    work = new_work_dir(spark, "hourly-rollup")
+    store = BatchStore(f"{work}/sums")
+    rollup.start_hourly_rollup(_message_stream(spark, folder), store, f"{work}/checkpoint",
+                               {"availableNow": True}).awaitTermination()
+    return rollup.hourly_rollup(spark, store)
+
+
+def outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving values outside the two-sigma band of their device's stored history, appended to a table of alerts."""
+    work = new_work_dir(spark, "alerts")
+    alerts.start_outlier_alerts(_message_stream(spark, folder), tables.readings(spark, folder), f"{work}/alerts",
+                                f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
+    return spark.read.parquet(f"{work}/alerts")
+
+
 # -- delivery and coverage ------------------------------------------------------
 
 def message_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,3 +394,13 @@ def device_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per registered device, its longest silence between consecutive readings in the store."""
     registered = devices.registered_readings(tables.readings(spark, folder), tables.registry(spark, folder))
     return quality.reporting_gaps(registered)
+
+
+def stage_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered device and day, how many readings the CSV, the archive, the topics and the store hold."""
+    return quality.stage_counts({
+        "n_csv": typed_readings_from_csv(spark, folder),
+        "n_archived": archive_to_readings(spark, folder),
+        "n_sent": json_decode(spark, folder),
+        "n_stored": tables.readings(spark, folder),
+    }, tables.registry(spark, folder))
