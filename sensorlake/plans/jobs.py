@@ -18,7 +18,7 @@ from sensorlake.operators import cleaning, devices, quality, series, snapshot
 from sensorlake.operators.quality import duplicate_groups
 from sensorlake.plans import dashboard
 from sensorlake.schema import DECODED_SCHEMA, DEFAULT_ANCHOR, MEASURES, READING_COLUMNS, READING_SCHEMA
-from sensorlake.session import materialize, new_work_dir
+from sensorlake.session import materialize, new_work_dir, written_result
 from sensorlake.sources import files, tables, topics
 from sensorlake.sources.store import BatchStore
 from sensorlake.streaming import alerts, ingest, refresh, rollup
@@ -80,8 +80,9 @@ def device_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's chart lines: masked means per registered device and timestamp, long form."""
-    return dashboard.dashboard_series(tables.readings(spark, folder), tables.registry(spark, folder), ANCHOR)
+    """The dashboard's chart lines, as a newly written table: masked means per registered device and timestamp, long form."""
+    return written_result(spark, lambda: dashboard.dashboard_series(
+        tables.readings(spark, folder), tables.registry(spark, folder), ANCHOR), "dashboard-series")
 
 
 def dashboard_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +91,8 @@ def dashboard_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's activity pie: rows and share of the snapshot per device."""
-    return dashboard.dashboard_activity(tables.readings(spark, folder), ANCHOR)
+    """The dashboard's activity pie, as a newly written table: rows and share of the snapshot per device."""
+    return written_result(spark, lambda: dashboard.dashboard_activity(tables.readings(spark, folder), ANCHOR), "dashboard-activity")
 
 
 def temperature_series(spark: SparkSession, folder: str) -> DataFrame:

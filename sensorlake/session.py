@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -165,3 +165,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     # The schema is known, so the read needs no footer inference.
     return spark.read.schema(df.schema).parquet(path)
+
+
+def written_result(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The frame that ``make`` returns, written as a new table and read back.
+
+    The intermediate tables that ``make`` writes are removed, as the result no
+    longer reads them.  The new table itself stays like those of
+    :func:`materialize`.
+    """
+    with temporary_work(spark):
+        result = make()
+        path = new_work_dir(spark, name)
+        result.write.parquet(path)
+    made = _temporary.get()
+    if made is not None:
+        made.append(path)
+    return spark.read.schema(result.schema).parquet(path)
