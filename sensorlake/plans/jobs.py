@@ -177,13 +177,16 @@ def csv_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_lines(tables.raw_lines(spark, folder))
 
 
+def _set_aside(tagged: DataFrame, name: str) -> DataFrame:
+    """Write all rows in one pass, the ``quarantined`` ones in a folder of their own, and return those."""
+    spark, out = tagged.sparkSession, new_work_dir(tagged.sparkSession, name)
+    tagged.write.partitionBy("quarantined").parquet(out)
+    return spark.read.schema(tagged.schema).parquet(out).where("quarantined").drop("quarantined")
+
+
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines with an unparseable field, written to their own table and read back."""
-    out = new_work_dir(spark, "csv-quarantine")
-    quarantined, valid = quality.quarantine_split(tables.raw_lines(spark, folder))
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
-    valid.write.mode("overwrite").parquet(f"{out}/valid")
-    return spark.read.parquet(f"{out}/quarantine")
+    """Raw lines with an unparseable field, written to their own folder and read back."""
+    return _set_aside(quality.tagged_lines(tables.raw_lines(spark, folder)), "csv-quarantine")
 
 
 def wire_format_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,19 +240,17 @@ def malformed_message_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages without a usable time or device, set aside in their own table and read back."""
-    out = new_work_dir(spark, "decode-quarantine")
+    """Messages without a usable time or device, set aside in their own folder and read back."""
     decoded = wire.decode_messages(tables.messages(spark, folder), ("topic", "partition", "offset", "value"))
     decoded = decoded.withColumn("payload", wire.payload_text(F.col("value"))).drop("value")
-    quarantine, good = quality.decode_quarantine_split(decoded)
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    good.write.mode("overwrite").parquet(f"{out}/readings")
-    return spark.read.parquet(f"{out}/quarantine")
+    return _set_aside(quality.tagged_messages(decoded), "decode-quarantine").select(
+        "topic", "partition", "offset", "payload", "reason")
 
 
 def out_of_order_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic, messages whose event time is earlier than an earlier offset's in the same partition."""
-    return quality.out_of_order_counts(wire.decode_messages(tables.messages(spark, folder)))
+    times = wire.decode_messages(tables.messages(spark, folder)).select("topic", "partition", "offset", "ts")
+    return quality.out_of_order_counts(materialize(times, "message-times"))  # read twice, decoded once
 
 
 def outlier_backfill(spark: SparkSession, folder: str) -> DataFrame:
