@@ -30,17 +30,25 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    return docs.join(groups.where("id = component_id").select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(*COLUMNS)
+    """One document of each group of near duplicates: the one with the smallest doc_id, one without an id only if none has one."""
+    # An id can be missing or repeated, so rows are told apart by a key of their own; written once, it stays the same.
+    docs = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")), "keyed-documents")
+    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4, id_col="row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = (
+        groups.select(F.col("id").alias("row_key"), "component_id").join(docs.select("row_key", "doc_id"), "row_key")
+        .groupBy("component_id").agg(first.alias("row_key")))
+    return docs.join(materialize(kept.select("row_key"), "kept-documents"), "row_key", "left_semi").select(*COLUMNS)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth of the words lie in benchmark passages."""
-    hits = decontaminate.benchmark_hits(docs, load_table(spark, sf_dir, "benchmark"))
+    # An id can be missing or repeated, so rows are told apart by a key of their own; written once, it stays the same.
+    docs = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")), "keyed-documents")
+    hits = decontaminate.benchmark_hits(docs, load_table(spark, sf_dir, "benchmark"), id_col="row_key")
     contaminated = materialize(
-        hits.where(decontaminate.is_contaminated(F.col("n_words"), F.col("n_hit"))).select(F.col("id").alias("doc_id")), "contaminated")
-    return docs.join(contaminated, "doc_id", "left_anti").select(*COLUMNS)
+        hits.where(decontaminate.is_contaminated(F.col("n_words"), F.col("n_hit"))).select(F.col("id").alias("row_key")), "contaminated")
+    return docs.join(contaminated, "row_key", "left_anti").select(*COLUMNS)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
