@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,8 +31,11 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[:=]")
 _LABEL = re.compile(r"[^\W\d_][\w-]{1,30}[\"']?[\x20\t]{0,2}\Z")
-_VALUE = re.compile(r"[\x20\t]{0,2}[\"']?([^\s\"'<>,;]{6,256})")
-_SEED = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9_+/=.-]{16,}")
+_OPENING = re.compile(r"[\x20\t]{0,2}[\"']?")
+_RUN = re.compile(r"[^\s\"'<>,;]*")
+_PLAIN = re.compile(r"[A-Za-z0-9_+/=.-]*")
+_DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
+SEED_LENGTH = 16
 
 SPAN = "struct<start:int,kind:int,stop:int>"
 MENTION = "struct<pattern:string,value:string,kind:int,start:int,stop:int>"
@@ -72,18 +76,57 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def name_of(value: str) -> str:
+    """A short name for a value of any length."""
+    return blake2b(value.encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
+
+
+class Run:
+    """The text from ``start`` to the next separator, without closing punctuation.
+
+    Many values can end with the same run, as in ``a=b=c``.  What they need is
+    computed once from the run's end, so the time is linear in its length.
+    """
+
+    def __init__(self, text: str, start: int):
+        self.end = _RUN.match(text, start).end()
+        run = text[start:self.end].rstrip(".:!?)")
+        self.stop = start + len(run)
+        back = run[::-1]
+        digit, letter = _DIGIT.search(back), _LETTER.search(back)
+        self._seeds_from = self.stop - _PLAIN.match(back).end()
+        self._seeds_to = min(self.stop - max(digit.end(), letter.end()), self.stop - SEED_LENGTH) if digit and letter else -1
+        # Each name covers the text up to the next mark and the name of what follows, so equal values have equal names.
+        self._names, name, stop = {}, "", self.stop
+        for at in [*(start + m.end() for m in reversed(list(_MARK.finditer(run)))), start]:
+            name = name_of(text[at:stop] + name)
+            self._names[at] = name
+            stop = at
+
+    def is_seed(self, start: int) -> bool:
+        """Whether the value from ``start`` is a long mixed string of letters and digits."""
+        return self._seeds_from <= start <= self._seeds_to
+
+    def name(self, start: int) -> str:
+        """The name of the value from ``start``, which is the run's start or follows a mark."""
+        return self._names[start]
+
+
 def labelled_values(text: str, base: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Each value behind a label and a ``:`` or ``=``, with its pattern and its seed kind (NULL for none)."""
-    starts = {start: kind for start, kind, _ in base}
+    """Each whole value behind a label and a ``:`` or ``=``, with its pattern and its seed kind (NULL for none)."""
+    entities = {start: (kind, stop) for start, kind, stop in base}
+    run = None
     for mark in _MARK.finditer(text):
         label = _LABEL.search(text, max(0, mark.start() - 35), mark.start())
-        value = _VALUE.match(text, mark.end())
-        if label and value:
-            start, stop = value.span(1)
-            stop -= len(value[1]) - len(value[1].rstrip(".:!?)"))
-            kind = starts.get(start, 4 if _SEED.fullmatch(text, start, stop) else None)
-            if stop > start:
-                yield {"pattern": label[0].strip("\"' \t").lower() + mark[0], "value": text[start:stop], "kind": kind, "start": start, "stop": stop}
+        if not label:
+            continue
+        start = _OPENING.match(text, mark.end()).end()
+        if run is None or start >= run.end:
+            run = Run(text, start)
+        if start < run.stop:
+            kind, stop = entities.get(start, (4 if run.is_seed(start) else None, run.stop))
+            value = run.name(start) if stop <= run.stop else name_of(text[start:stop])
+            yield {"pattern": label[0].strip("\"' \t").lower() + mark[0], "value": value, "kind": kind, "start": start, "stop": max(stop, run.stop)}
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -274,6 +274,21 @@ def test_context_finds_identifiers_without_a_form(spark):
     assert len(got) == len(texts) and not any(got[i] for i in range(16, len(texts)))
 
 
+def test_values_of_any_length_are_marked_whole(spark):
+    rng = random.Random(10)
+    made = ["".join(rng.choices("0123456789abcdef", k=30)) + "a1" for _ in range(12)]  # made-up credentials and PINs
+    texts = [f"so pin={h} it is" for h in made] + ["my pin=4711, he said", "pin=" + "a1" * 300 + " end"]
+    got = {r.id: personal_data_text(r.spans) for r in personal_data.personal_data(table(spark, texts)).collect()}
+    assert got[12] == ["secret:7:11"] and got[13] == ["secret:4:604"]
+
+
+def test_values_are_told_apart_by_all_their_characters():
+    found = [m for end in ("x", "y", "x") for m in personal_data.labelled_values(f"url=key={'a1' * 200}{end}", [])]
+    assert [m["value"] == found[1]["value"] for m in found] == [False, True, False, False, False, True]
+    assert all(m["kind"] == 4 and m["stop"] == 409 for m in found)
+    assert sum(1 for _ in personal_data.labelled_values("ab=" * 200_000, [])) == 199_999
+
+
 def personal_data_text(spans):
     return [f"{personal_data.KINDS[s.kind]}:{s.start}:{s.stop}" for s in spans]
 
