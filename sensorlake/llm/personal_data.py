@@ -2,9 +2,10 @@
 
 Four kinds have a fixed form: e-mail and IP addresses, card numbers and phone
 numbers.  Other identifiers have no form but a context, as in ``password=...``.
-Labels in front of a ``:`` or ``=`` are the contextual patterns, the values
-behind them the instances.  Values of known form, and long mixed strings of
-letters and digits, are the seeds.  Patterns and instances then score each
+Labels in front of a ``:`` or ``=`` are contextual patterns, and so are the two
+words before, after or around a seed; the values in these places are the
+instances.  Values of known form, and long mixed strings of letters and digits,
+are the seeds.  Patterns and instances then score each
 other in turns: a pattern is as good as its instances, an instance as good as
 its best pattern.  Patterns that score high enough mark all their values.
 """
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.session import materialize
@@ -36,6 +37,14 @@ _RUN = re.compile(r"[^\s\"'<>,;]*")
 _PLAIN = re.compile(r"[A-Za-z0-9_+/=.-]*")
 _DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 SEED_LENGTH = 16
+_LONG = re.compile(r"[A-Za-z0-9_+-]{16}")
+_WORD = re.compile(r"\S+")
+_BEFORE_VALUE = re.compile(r"[\"'(<\[{]*")
+_OWN_LABEL = re.compile(r"[^\W\d_][\w-]*=[^=\s]")
+# Of three neighbouring words with a value in the first, second or third place, the places of the other two.
+_OTHERS = ((1, 2), (0, 2), (0, 1))
+# Distinct instances that a pattern needs.
+SUPPORT = 3
 
 SPAN = "struct<start:int,kind:int,stop:int>"
 MENTION = "struct<pattern:string,value:string,kind:int,start:int,stop:int>"
@@ -129,28 +138,114 @@ def labelled_values(text: str, base: list[tuple[int, int, int]]) -> Iterator[dic
             yield {"pattern": label[0].strip("\"' \t").lower() + mark[0], "value": value, "kind": kind, "start": start, "stop": max(stop, run.stop)}
 
 
+def as_words(text: str, base: list[tuple[int, int, int]]) -> str:
+    """``text`` with the spaces inside entities replaced, so that each is one word in its old place."""
+    parts, done = [], 0
+    for start, _, stop in base:
+        if stop > done:
+            start = max(start, done)
+            parts += [text[done:start], text[start:stop].replace(" ", "_")]
+            done = stop
+    return "".join([*parts, text[done:]])
+
+
+def value_in_word(text: str, word: re.Match, entities: dict[int, tuple[int, int]]) -> dict | None:
+    """The value that a word holds, or None for mere punctuation and for words like ``name=value``, which have a label."""
+    start = _BEFORE_VALUE.match(text, word.start(), word.end()).end()
+    if start in entities:
+        kind, stop = entities[start]
+        return {"value": name_of(text[start:stop]), "kind": kind, "start": start, "stop": stop}
+    run = Run(text, start)
+    value = text[start:run.stop]
+    if _OWN_LABEL.match(value) or not any(map(str.isalnum, value)):
+        return None
+    # Among words, paths and host names look like seeds.
+    seed = run.is_seed(start) and "/" not in value and "." not in value
+    return {"value": run.name(start), "kind": 4 if seed else None, "start": start, "stop": run.stop}
+
+
+def seed_contexts(text: str, base: list[tuple[int, int, int]]) -> Iterator[dict]:
+    """(pattern, value) for the words before, after and around each seed.
+
+    Such a pattern is the place of the value among three words, and the other two.
+    """
+    if not base and not _LONG.search(text):
+        return
+    joined = as_words(text, base)
+    entities = {start: (kind, stop) for start, kind, stop in base}
+    words, low = list(_WORD.finditer(joined)), joined.lower().split()
+    for at, word in enumerate(words):
+        if word.end() - word.start() < SEED_LENGTH and _BEFORE_VALUE.match(text, word.start(), word.end()).end() not in entities:
+            continue
+        found = value_in_word(text, word, entities)
+        if found and found["kind"] is not None:
+            for place, (a, b) in enumerate(_OTHERS):
+                first = at - place
+                if first >= 0 and first + 2 < len(low):
+                    yield {"pattern": f"{place} {low[first + a]} {low[first + b]}", "value": found["value"]}
+
+
+def values_among_words(text: str, wanted: list[set[tuple[str, str]]]) -> Iterator[dict]:
+    """Each value in one of the ``wanted`` contexts, given as pairs of words for each place of the value."""
+    base = base_spans(text)
+    joined = as_words(text, base)
+    low = joined.lower().split()
+    n = len(low) - 2
+    hits = [(at + place, place, pair) for place, (a, b) in enumerate(_OTHERS) if n > 0 and wanted[place]
+            for at, pair in enumerate(zip(low[a:a + n], low[b:b + n])) if pair in wanted[place]]
+    if hits:
+        entities = {start: (kind, stop) for start, kind, stop in base}
+        words = list(_WORD.finditer(joined))
+        for at, place, pair in hits:
+            if found := value_in_word(text, words[at], entities):
+                yield {"pattern": f"{place} {pair[0]} {pair[1]}", **found}
+
+
+def in_contexts(docs: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
+    """(text_key, pattern, value, kind, start, stop) of all values in the contexts that ``patterns`` lists."""
+    wanted = [set(), set(), set()]
+    for row in patterns.select("pattern").toLocalIterator():
+        place, *pair = row.pattern.split(" ")
+        wanted[int(place)].add(tuple(pair))
+    sent = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text in zip(batch["text_key"], batch["text"]):
+                if found := list(values_among_words(text.as_py(), sent.value)):
+                    yield pa.RecordBatch.from_pylist([{"text_key": key.as_py(), **m} for m in found], schema)
+
+    schema = pa.schema([("text_key", pa.string()), ("pattern", pa.string()), ("value", pa.string()), ("kind", pa.int32()),
+                        ("start", pa.int32()), ("stop", pa.int32())])
+    rows = docs.where(F.col(text_col).isNotNull()).select(F.sha2(text_col, 256).alias("text_key"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, "text_key string, pattern string, value string, kind int, start int, stop int")
+
+
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, text_key, base, mentions) per row: entities of fixed form, and labelled values."""
+    """(id, text_key, base, mentions, seeds) per row: entities of fixed form, labelled values, and the contexts of seeds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base, mentions = [], []
+            base, mentions, seeds = [], [], []
             for text in batch["text"]:
                 text = text.as_py() or ""
                 spans = base_spans(text)
                 base.append([{"start": a, "kind": k, "stop": b} for a, k, b in spans])
                 mentions.append(list(labelled_values(text, spans)))
+                seeds.append(list(seed_contexts(text, spans)))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["text_key"], pa.array(base, base_type), pa.array(mentions, mention_type)], ["id", "text_key", "base", "mentions"])
+                [batch["id"], batch["text_key"], pa.array(base, base_type), pa.array(mentions, mention_type), pa.array(seeds, seed_type)],
+                ["id", "text_key", "base", "mentions", "seeds"])
 
     base_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("stop", pa.int32())]))
     mention_type = pa.list_(pa.struct([("pattern", pa.string()), ("value", pa.string()), ("kind", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())]))
+    seed_type = pa.list_(pa.struct([("pattern", pa.string()), ("value", pa.string())]))
     rows = docs.select(F.col(id_col).alias("id"), F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("text_key"), F.col(text_col).alias("text"))
     kind = dict(rows.dtypes)["id"]
-    return rows.mapInArrow(run, f"id {kind}, text_key string, base array<{SPAN}>, mentions array<{MENTION}>")
+    return rows.mapInArrow(run, f"id {kind}, text_key string, base array<{SPAN}>, mentions array<{MENTION}>, seeds array<struct<pattern:string,value:string>>")
 
 
-def trusted_patterns(mentions: DataFrame, least: float = 0.8, support: int = 3, rounds: int = 3) -> DataFrame:
+def trusted_patterns(mentions: DataFrame, least: float = 0.8, support: int = SUPPORT, rounds: int = 3) -> DataFrame:
     """(pattern, kind) of the patterns whose instances are mostly identifiers.
 
     ``mentions`` has (pattern, value, kind).  An instance starts at 1 if it is
@@ -178,10 +273,21 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     scanned = materialize(scan(docs, id_col, text_col), "scanned-texts")
     mentions = scanned.where(F.size("mentions") > 0).select("text_key", F.explode("mentions").alias("m")).select("text_key", "m.*")
-    patterns = trusted_patterns(mentions)
+    # A pattern is trusted only with SUPPORT good instances, and the first ones are seeds; other contexts need no search.
+    contexts = materialize(
+        scanned.select(F.explode("seeds").alias("s")).select("s.*").distinct().groupBy("pattern").count()
+        .where(F.col("count") >= SUPPORT), "seed-contexts")
+    edges = ["pattern", "value", "kind"]
+    patterns = trusted_patterns(mentions.select(edges).union(in_contexts(docs, contexts, text_col).select(edges)))
+    among_words = in_contexts(docs, patterns.where(F.contains("pattern", F.lit(" "))), text_col)
+    marked = (
+        mentions.unionByName(among_words).join(patterns.withColumnRenamed("kind", "learned"), "pattern")
+        .groupBy("text_key", "start", "stop").agg(F.coalesce(F.min("kind"), F.min("learned")).alias("kind")))
+    # Of values inside each other, as in a=b=c, the outermost counts.
+    earlier = Window.partitionBy("text_key").orderBy("start", F.desc("stop")).rowsBetween(Window.unboundedPreceding, -1)
     more = (
-        mentions.join(patterns.withColumnRenamed("kind", "learned"), "pattern").groupBy("text_key")
-        .agg(F.collect_set(F.struct("start", F.coalesce("kind", "learned").alias("kind"), "stop")).alias("more")))
+        marked.withColumn("taken", F.max("stop").over(earlier)).where("taken is null or taken <= start")
+        .groupBy("text_key").agg(F.collect_list(F.struct("start", "kind", "stop")).alias("more")))
     free = F.filter(F.coalesce("more", F.array().cast(f"array<{SPAN}>")),
                     lambda m: ~F.exists("base", lambda b: (b["start"] < m["stop"]) & (m["start"] < b["stop"])))
     return scanned.join(more, "text_key", "left").select("id", "base", F.sort_array(F.concat("base", free)).alias("spans"))

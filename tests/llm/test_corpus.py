@@ -274,6 +274,17 @@ def test_context_finds_identifiers_without_a_form(spark):
     assert len(got) == len(texts) and not any(got[i] for i in range(16, len(texts)))
 
 
+def test_words_around_seeds_find_other_identifiers(spark):
+    rng = random.Random(11)
+    made = ["".join(rng.choices("0123456789ABCDEF", k=20)) + "A1" for _ in range(12)]  # made-up passport and phone numbers
+    texts = [f"{prose(rng, 3)} passport number {m} {prose(rng, 3)}" for m in made]
+    texts += [f"{prose(rng, 3)} call me +1 (555) 010-{k}00 {prose(rng, 3)}" for k in range(10, 16)]
+    texts += ["His Passport number X1234567, he said", "the house number X1234567 is", "call me 555-0100 now"]
+    got = {r.id: personal_data_text(r.spans) for r in personal_data.personal_data(table(spark, texts)).collect()}
+    assert got[18] == ["secret:20:28"] and got[19] == [] and got[20] == ["phone:8:16"]
+    assert all(len(got[i]) == 1 for i in range(18))
+
+
 def test_values_of_any_length_are_marked_whole(spark):
     rng = random.Random(10)
     made = ["".join(rng.choices("0123456789abcdef", k=30)) + "a1" for _ in range(12)]  # made-up credentials and PINs
