@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.llm import (byte_bpe, chat, decontaminate, embedding_dedup, language, line_dedup, personal_data, quality, shards,
-                            simhash)
+from sensorlake.llm import (byte_bpe, chat, decontaminate, embedding_dedup, language, line_dedup, personal_data, phrases, quality, shards,
+                            simhash, token_counts, whitening)
 from sensorlake.sources.tables import load_table
 
 SHARDS = 16
@@ -108,3 +108,24 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [personal_data.how_many(F.col("base"), name).alias(f"n_{name}") for name in personal_data.KINDS[:4]]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(personal_data.spans_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.spans_text(F.col("spans")).alias("spans"))
+
+
+# Tokens that fit the context window of the model to be trained.
+WINDOW_TOKENS = 1024
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the context window."""
+    tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.token_counts(load_table(spark, folder, "documents"), tokenizer_file)
+    return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > WINDOW_TOKENS).alias("over_limit"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of each language."""
+    return phrases.collocations(load_table(spark, folder, "documents"), min_count=10, top=2000, covered_percent=50)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 8 leading principal components, in standard deviations."""
+    return whitening.whitened(load_table(spark, folder, "embeddings"), components=8).withColumnRenamed("id", "vec_id")

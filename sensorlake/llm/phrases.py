@@ -177,7 +177,7 @@ class LanguageCounts:
         self.before[:] = 0
         for words in word_blocks(texts):
             if len(self.numbers) > HELD_WORDS:
-                yield from self.flush(keep=words)
+                yield from self.flush(go_on=True)
             found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
             row = np.concatenate([self.before, found])
             self.before = row[-2:].copy()
@@ -205,13 +205,13 @@ class LanguageCounts:
             new = list(self.numbers)[known:]
             self.sums = np.concatenate([self.sums, np.fromiter(map(crc32, new), np.uint64, len(new))])
 
-    def flush(self, keep: list[bytes] | None = None) -> Iterator[pa.RecordBatch]:
-        """Everything held, as runs; with ``keep`` the phrases that cross into the next words still count."""
+    def flush(self, go_on: bool = False) -> Iterator[pa.RecordBatch]:
+        """Everything held, as runs; with ``go_on`` the last words are kept, as phrases can cross into the next ones."""
         yield self._run(*self.trie.take(0))
         words = np.flatnonzero(self.word_counts[1:]) + 1
         if len(words):
             yield self._run(words, self.word_counts[words], words=1)
-        if keep is not None:
+        if go_on:
             listed = list(self.numbers)
             last = [listed[n] for n in self.before]
             self._restart()
