@@ -27,9 +27,14 @@ from pyspark.sql import functions as F
 
 # The published split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Entries after which a memo starts anew; they bound memory and change no result.
-KEPT_PIECES = 400_000
-KEPT_PAIRS = 500_000
+# Sizes at which a memo starts anew; they bound memory and change no result.
+KEPT_PIECE_BYTES = 48 << 20
+KEPT_PAIRS = 300_000
+KEPT_EDGE_BYTES = 30 << 20
+# What an entry takes besides its characters, about.
+ENTRY_BYTES = 100
+# Rows encoded at once.
+ROWS = 500
 # Stands for the last token of the empty prefix.
 START = -1
 SHALLOW = 100
@@ -47,8 +52,9 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
-        self._edges: dict[int, tuple[list, list] | None] = {}
-        self._side_by_side: dict[tuple[int, int], bool] = {}
+        self._edges: dict[int, tuple[tuple, tuple] | None] = {}
+        self._edge_bytes = 0
+        self._side_by_side: dict[int, bool] = {}
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece; only the prefixes that the encoding asks for are filled in."""
@@ -71,7 +77,7 @@ class PrefixEncoder:
             left = last[start]
             if left is None:
                 left = self.last_token(piece, start, last)
-            fits = seen((left, token))
+            fits = seen((left << 32) + token)
             if self.can_follow(left, token) if fits is None else fits:
                 last[end] = token
                 return token
@@ -107,7 +113,7 @@ class PrefixEncoder:
 
     def can_follow(self, left: int, right: int) -> bool:
         """Whether ``right`` can come directly after ``left`` (or at the ``START``) in an encoding."""
-        pair = (left, right)
+        pair = (left << 32) + right
         known = self._side_by_side.get(pair)
         if known is None:
             if len(self._side_by_side) >= KEPT_PAIRS:
@@ -128,7 +134,7 @@ class PrefixEncoder:
                     return False
         return True
 
-    def _merges(self, token: int) -> tuple[list, list] | None:
+    def _merges(self, token: int) -> tuple[tuple, tuple] | None:
         """Parts that stand at the left and at the right edge of a token while it is merged, each with the rank that ends it.
 
         None if merging the token's own bytes gives other tokens.
@@ -147,8 +153,12 @@ class PrefixEncoder:
                 if at == len(parts) - 2:
                     right.append((parts[-1], rank))
                 parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            ends = [(self.tokens[token], np.inf)]
-            self._edges[token] = (left + ends, right + ends) if len(parts) == 1 else None
+            if self._edge_bytes >= KEPT_EDGE_BYTES:
+                self._edges.clear()
+                self._edge_bytes = 0
+            self._edge_bytes += ENTRY_BYTES + ENTRY_BYTES * (len(left) + len(right))
+            end = (self.tokens[token], np.inf)
+            self._edges[token] = ((*left, end), (*right, end)) if len(parts) == 1 else None
         return self._edges[token]
 
 
@@ -158,13 +168,16 @@ class _Pieces(dict):
     def __init__(self, encoder: PrefixEncoder):
         super().__init__()
         self.encoder = encoder
+        self.held_bytes = 0
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= KEPT_PIECES:
+        if self.held_bytes >= KEPT_PIECE_BYTES:
             self.clear()
+            self.held_bytes = 0
         ids = np.array(self.encoder.encode(piece.encode()), "<u4").tobytes()
         if len(piece) <= 64:
             self[piece] = ids
+            self.held_bytes += ENTRY_BYTES + 2 * len(piece) + len(ids)
         return ids
 
 
@@ -179,23 +192,32 @@ def _sent(spark: SparkSession, rank_file: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encoded(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
+def _joined(tokens: dict[int, bytes], ids: bytes | None) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
+def encoded(docs: DataFrame, rank_file: str, text_col: str = "text", decode: bool = False) -> DataFrame:
     """``docs`` with ``token_ids`` (binary, little-endian unsigned 32-bit integers) in place of the text, and ``n_tokens`` (long).
 
-    ``rank_file`` is read by the session's own process and sent to the tasks.
-    Special tokens are never produced.  A NULL or empty text has no tokens;
-    repeated rows stay; input columns named ``token_ids`` or ``n_tokens`` are
-    replaced; an empty table gives no rows.
+    With ``decode`` the ids are turned back as they are made, into
+    ``text_bytes`` (binary), to be compared with the text.  ``rank_file`` is
+    read by the session's own process and sent to the tasks.  Special tokens
+    are never produced.  A NULL or empty text has no tokens; repeated rows
+    stay; input columns with the names of new ones are replaced; an empty
+    table gives no rows.
     """
     ranks = _sent(docs.sparkSession, rank_file)
+    made = ["token_ids", "text_bytes"] if decode else ["token_ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, split = _pieces(ranks.value), regex.compile(PATTERN)
-        for batch in batches:
+        for batch in _few_rows(batches):
             ids = [b"".join(map(pieces.__getitem__, split.findall(t.as_py() or ""))) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["others"], pa.array(ids, pa.binary())], ["others", "token_ids"])
+            columns = [ids, [_joined(pieces.encoder.tokens, i) for i in ids]] if decode else [ids]
+            yield pa.RecordBatch.from_arrays([batch["others"], *(pa.array(c, pa.binary()) for c in columns)], ["others", *made])
 
-    return _with_column(docs, text_col, "token_ids", run).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    return _with_columns(docs, text_col, made, run, [text_col, "n_tokens"]).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 def decoded(encoded_docs: DataFrame, rank_file: str, ids_col: str = "token_ids") -> DataFrame:
@@ -204,16 +226,25 @@ def decoded(encoded_docs: DataFrame, rank_file: str, ids_col: str = "token_ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in read_ranks(ranks.value).items()}
-        for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch["text"]]
+        for batch in _few_rows(batches):
+            texts = [_joined(tokens, ids.as_py()) for ids in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["others"], pa.array(texts, pa.binary())], ["others", "text_bytes"])
 
-    return _with_column(encoded_docs, ids_col, "text_bytes", run, keep=True)
+    return _with_columns(encoded_docs, ids_col, ["text_bytes"], run, [])
+
+
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that little is held beside what comes in."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
 
 
-def _with_column(docs: DataFrame, source: str, made: str, run, keep: bool = False) -> DataFrame:
-    """``docs`` with the binary column ``made`` that ``run`` computes from ``source``, which goes unless ``keep``."""
-    names = [c for c in docs.columns if c not in (made, "n_tokens" if made == "token_ids" else made) and (keep or c != source)]
+def _with_columns(docs: DataFrame, source: str, made: list[str], run, replaced: list[str]) -> DataFrame:
+    """``docs`` with the binary columns ``made`` that ``run`` computes from ``source``, without the ``replaced`` columns."""
+    names = [c for c in docs.columns if c not in made and c not in replaced]
     rows = docs.select(F.struct(F.lit(0).alias("_"), *names).alias("others"), F.col(source).alias("text"))
-    out = rows.mapInArrow(run, rows.select("others").schema.add(made, "binary"))
-    return out.select(*(F.col("others")[c].alias(c) for c in names), made)
+    schema = rows.select("others").schema
+    for name in made:
+        schema = schema.add(name, "binary")
+    return rows.mapInArrow(run, schema).select(*(F.col("others")[c].alias(c) for c in names), *made)

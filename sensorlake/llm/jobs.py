@@ -91,8 +91,7 @@ def rank_file(folder: str | None = None) -> str:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and checksums of every document's token ids and of the bytes they decode to."""
-    ids = byte_bpe.encoded(load_table(spark, folder, "documents").select("doc_id", "text"), rank_file())
-    both = byte_bpe.decoded(ids, rank_file())
+    both = byte_bpe.encoded(load_table(spark, folder, "documents").select("doc_id", "text"), rank_file(), decode=True)
     return both.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text_bytes", 256).alias("decoded_sha256"))
 
 

@@ -3,17 +3,25 @@
 Four kinds have a fixed form: e-mail and IP addresses, card numbers and phone
 numbers.  Other identifiers have no form but a context, as in ``password=...``.
 Labels in front of a ``:`` or ``=`` are contextual patterns, and so are the two
-words before, after or around a seed; the values in these places are the
+words before, after or around an identifier; the values in these places are the
 instances.  Values of known form, and long mixed strings of letters and digits,
-are the seeds.  Patterns and instances then score each
-other in turns: a pattern is as good as its instances, an instance as good as
-its best pattern.  Patterns that score high enough mark all their values.
+are the seeds.  Patterns and instances then score each other in turns: a
+pattern is as good as its instances, an instance as good as its best pattern.
+Labels are scored first.  What they find leads to word contexts, and what these
+find is used to score the labels again.  Patterns that score high enough mark
+all their values.
+
+Common word pairs have a few identifiers by chance and countless other values.
+With ``s`` identifiers among its values, a context can reach the mean ``m`` only
+if it has at most ``s / m`` values, so each task stops at one more and the
+context is refused.  This gives the same patterns as scoring every value.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -31,7 +39,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[:=]")
-_LABEL = re.compile(r"[^\W\d_][\w-]{1,30}[\"']?[\x20\t]{0,2}\Z")
+_LABEL = re.compile(r"[^\W\d_][\w-]+")
 _OPENING = re.compile(r"[\x20\t]{0,2}[\"']?")
 _RUN = re.compile(r"[^\s\"'<>,;]*")
 _PLAIN = re.compile(r"[A-Za-z0-9_+/=.-]*")
@@ -43,8 +51,11 @@ _BEFORE_VALUE = re.compile(r"[\"'(<\[{]*")
 _OWN_LABEL = re.compile(r"[^\W\d_][\w-]*=[^=\s]")
 # Of three neighbouring words with a value in the first, second or third place, the places of the other two.
 _OTHERS = ((1, 2), (0, 2), (0, 1))
-# Distinct instances that a pattern needs.
+# Distinct instances that a pattern needs, and the mean score from which it is trusted.
 SUPPORT = 3
+TRUSTED = 0.8
+# Contexts that are sent to the tasks at once; more of them take more readings of the texts.
+SENT_CONTEXTS = 200_000
 
 SPAN = "struct<start:int,kind:int,stop:int>"
 MENTION = "struct<pattern:string,value:string,kind:int,start:int,stop:int>"
@@ -121,12 +132,26 @@ class Run:
         return self._names[start]
 
 
+def label_before(text: str, mark: int) -> str | None:
+    """The whole label that ends at ``mark``, perhaps quoted and with up to two blanks behind it; a long one by a short name."""
+    stop = mark
+    while stop > max(0, mark - 2) and text[stop - 1] in " \t":
+        stop -= 1
+    if stop and text[stop - 1] in "\"'":
+        stop -= 1
+    start = stop
+    while start and (text[start - 1].isalnum() or text[start - 1] in "_-"):
+        start -= 1
+    label = _LABEL.search(text, start, stop)
+    return label and (label[0].lower() if stop - start <= 64 else name_of(label[0].lower()))
+
+
 def labelled_values(text: str, base: list[tuple[int, int, int]]) -> Iterator[dict]:
     """Each whole value behind a label and a ``:`` or ``=``, with its pattern and its seed kind (NULL for none)."""
     entities = {start: (kind, stop) for start, kind, stop in base}
     run = None
     for mark in _MARK.finditer(text):
-        label = _LABEL.search(text, max(0, mark.start() - 35), mark.start())
+        label = label_before(text, mark.start())
         if not label:
             continue
         start = _OPENING.match(text, mark.end()).end()
@@ -135,7 +160,7 @@ def labelled_values(text: str, base: list[tuple[int, int, int]]) -> Iterator[dic
         if start < run.stop:
             kind, stop = entities.get(start, (4 if run.is_seed(start) else None, run.stop))
             value = run.name(start) if stop <= run.stop else name_of(text[start:stop])
-            yield {"pattern": label[0].strip("\"' \t").lower() + mark[0], "value": value, "kind": kind, "start": start, "stop": max(stop, run.stop)}
+            yield {"pattern": label + mark[0], "value": value, "kind": kind, "start": start, "stop": max(stop, run.stop)}
 
 
 def as_words(text: str, base: list[tuple[int, int, int]]) -> str:
@@ -164,29 +189,32 @@ def value_in_word(text: str, word: re.Match, entities: dict[int, tuple[int, int]
     return {"value": run.name(start), "kind": 4 if seed else None, "start": start, "stop": run.stop}
 
 
-def seed_contexts(text: str, base: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """(pattern, value) for the words before, after and around each seed.
+def value_contexts(text: str, base: list[tuple[int, int, int]], labelled: list[dict]) -> Iterator[dict]:
+    """(pattern, value, kind) for the words before, after and around each seed and each labelled value.
 
-    Such a pattern is the place of the value among three words, and the other two.
+    Such a pattern is the place of the value among three words, and the other
+    two.  ``kind`` is NULL for values that are no seeds.
     """
-    if not base and not _LONG.search(text):
+    if not base and not labelled and not _LONG.search(text):
         return
     joined = as_words(text, base)
     entities = {start: (kind, stop) for start, kind, stop in base}
+    starts = entities.keys() | {m["start"] for m in labelled}
     words, low = list(_WORD.finditer(joined)), joined.lower().split()
     for at, word in enumerate(words):
-        if word.end() - word.start() < SEED_LENGTH and _BEFORE_VALUE.match(text, word.start(), word.end()).end() not in entities:
+        known = _BEFORE_VALUE.match(text, word.start(), word.end()).end() in starts
+        if not known and word.end() - word.start() < SEED_LENGTH:
             continue
         found = value_in_word(text, word, entities)
-        if found and found["kind"] is not None:
+        if found and (known or found["kind"] is not None):
             for place, (a, b) in enumerate(_OTHERS):
                 first = at - place
                 if first >= 0 and first + 2 < len(low):
-                    yield {"pattern": f"{place} {low[first + a]} {low[first + b]}", "value": found["value"]}
+                    yield {"pattern": f"{place} {low[first + a]} {low[first + b]}", "value": found["value"], "kind": found["kind"]}
 
 
-def values_among_words(text: str, wanted: list[set[tuple[str, str]]]) -> Iterator[dict]:
-    """Each value in one of the ``wanted`` contexts, given as pairs of words for each place of the value."""
+def values_among_words(text: str, wanted: list[dict[tuple[str, str], int]]) -> Iterator[tuple[int, tuple[str, str], dict]]:
+    """(place, pair of words, value) for each value in one of the ``wanted`` contexts, given as pairs of words for each place."""
     base = base_spans(text)
     joined = as_words(text, base)
     low = joined.lower().split()
@@ -198,69 +226,138 @@ def values_among_words(text: str, wanted: list[set[tuple[str, str]]]) -> Iterato
         words = list(_WORD.finditer(joined))
         for at, place, pair in hits:
             if found := value_in_word(text, words[at], entities):
-                yield {"pattern": f"{place} {pair[0]} {pair[1]}", **found}
+                yield place, pair, found
+
+
+def _in_parts(patterns: DataFrame) -> Iterator[list[dict[tuple[str, str], int]]]:
+    """The word contexts ``patterns`` (pattern, most), a bounded number at a time, as pairs of words for each place."""
+    parts = -(-patterns.count() // SENT_CONTEXTS)
+    for part in range(parts):
+        wanted = [{}, {}, {}]
+        for row in patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(parts)) == part).toLocalIterator():
+            place, *pair = row.pattern.split(" ")
+            wanted[int(place)][tuple(pair)] = row.most
+        yield wanted
+
+
+def context_values(docs: DataFrame, contexts: DataFrame, text_col: str = "text") -> DataFrame:
+    """(pattern, value, kind) of all distinct values in those ``contexts`` (pattern, most) that have at most ``most`` of them."""
+    spark = docs.sparkSession
+    schema = pa.schema([("pattern", pa.string()), ("value", pa.string()), ("kind", pa.int32())])
+    texts, found = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text")), []
+    for part in _in_parts(contexts):
+        sent = spark.sparkContext.broadcast(part)
+
+        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            wanted, seen = [dict(w) for w in sent.value], {}
+            refused = []
+            for batch in batches:
+                for text in batch["text"]:
+                    for place, pair, value in values_among_words(text.as_py(), wanted):
+                        values = seen.setdefault((place, pair), {})
+                        values[value["value"]] = value["kind"]
+                        if len(values) > wanted[place].get(pair, -1):  # too many, and not looked for any more
+                            wanted[place].pop(pair, None)
+                            refused.append((place, pair))
+                            del seen[place, pair]
+            rows = [(key, None, None) for key in set(refused)] + [(key, v, kind) for key, values in seen.items() if key[1] in wanted[key[0]] for v, kind in values.items()]
+            for at in range(0, len(rows), 10_000):
+                yield pa.RecordBatch.from_pylist(
+                    [{"pattern": f"{place} {a} {b}", "value": v, "kind": kind} for (place, (a, b)), v, kind in rows[at:at + 10_000]], schema)
+
+        found.append(materialize(texts.mapInArrow(run, "pattern string, value string, kind int"), "context-values"))
+    values = _union(found) if found else spark.createDataFrame([], "pattern string, value string, kind int")
+    values = values.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
+    few = values.groupBy("pattern").agg(F.count("*").alias("n"), F.count("value").alias("known")).join(contexts, "pattern")
+    return values.join(few.where("n = known and n <= most").select("pattern"), "pattern", "left_semi")
 
 
 def in_contexts(docs: DataFrame, patterns: DataFrame, text_col: str = "text") -> DataFrame:
     """(text_key, pattern, value, kind, start, stop) of all values in the contexts that ``patterns`` lists."""
-    wanted = [set(), set(), set()]
-    for row in patterns.select("pattern").toLocalIterator():
-        place, *pair = row.pattern.split(" ")
-        wanted[int(place)].add(tuple(pair))
-    sent = docs.sparkSession.sparkContext.broadcast(wanted)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, text in zip(batch["text_key"], batch["text"]):
-                if found := list(values_among_words(text.as_py(), sent.value)):
-                    yield pa.RecordBatch.from_pylist([{"text_key": key.as_py(), **m} for m in found], schema)
-
+    rows = docs.where(F.col(text_col).isNotNull()).select(F.sha2(text_col, 256).alias("text_key"), F.col(text_col).alias("text"))
     schema = pa.schema([("text_key", pa.string()), ("pattern", pa.string()), ("value", pa.string()), ("kind", pa.int32()),
                         ("start", pa.int32()), ("stop", pa.int32())])
-    rows = docs.where(F.col(text_col).isNotNull()).select(F.sha2(text_col, 256).alias("text_key"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "text_key string, pattern string, value string, kind int, start int, stop int")
+    columns, found = "text_key string, pattern string, value string, kind int, start int, stop int", []
+    for part in _in_parts(patterns.select("pattern", F.lit(0).alias("most"))):
+        sent = docs.sparkSession.sparkContext.broadcast(part)
+
+        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for key, text in zip(batch["text_key"], batch["text"]):
+                    if some := [{"text_key": key.as_py(), "pattern": f"{place} {a} {b}", **value}
+                                for place, (a, b), value in values_among_words(text.as_py(), sent.value)]:
+                        yield pa.RecordBatch.from_pylist(some, schema)
+
+        found.append(rows.mapInArrow(run, columns))
+    return _union(found) if found else docs.sparkSession.createDataFrame([], columns)
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, frames)
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, text_key, base, mentions, seeds) per row: entities of fixed form, labelled values, and the contexts of seeds."""
+    """(id, text_key, base, mentions, contexts) per row: entities of fixed form, labelled values, and the word contexts of seeds and labelled values."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base, mentions, seeds = [], [], []
+            base, mentions, contexts = [], [], []
             for text in batch["text"]:
                 text = text.as_py() or ""
                 spans = base_spans(text)
                 base.append([{"start": a, "kind": k, "stop": b} for a, k, b in spans])
                 mentions.append(list(labelled_values(text, spans)))
-                seeds.append(list(seed_contexts(text, spans)))
+                contexts.append(list(value_contexts(text, spans, mentions[-1])))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["text_key"], pa.array(base, base_type), pa.array(mentions, mention_type), pa.array(seeds, seed_type)],
-                ["id", "text_key", "base", "mentions", "seeds"])
+                [batch["id"], batch["text_key"], pa.array(base, base_type), pa.array(mentions, mention_type), pa.array(contexts, context_type)],
+                ["id", "text_key", "base", "mentions", "contexts"])
 
     base_type = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("stop", pa.int32())]))
     mention_type = pa.list_(pa.struct([("pattern", pa.string()), ("value", pa.string()), ("kind", pa.int32()), ("start", pa.int32()), ("stop", pa.int32())]))
-    seed_type = pa.list_(pa.struct([("pattern", pa.string()), ("value", pa.string())]))
+    context_type = pa.list_(pa.struct([("pattern", pa.string()), ("value", pa.string()), ("kind", pa.int32())]))
     rows = docs.select(F.col(id_col).alias("id"), F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("text_key"), F.col(text_col).alias("text"))
     kind = dict(rows.dtypes)["id"]
-    return rows.mapInArrow(run, f"id {kind}, text_key string, base array<{SPAN}>, mentions array<{MENTION}>, seeds array<struct<pattern:string,value:string>>")
+    return rows.mapInArrow(run, f"id {kind}, text_key string, base array<{SPAN}>, mentions array<{MENTION}>, contexts array<struct<pattern:string,value:string,kind:int>>")
 
 
-def trusted_patterns(mentions: DataFrame, least: float = 0.8, support: int = SUPPORT, rounds: int = 3) -> DataFrame:
-    """(pattern, kind) of the patterns whose instances are mostly identifiers.
+def trusted_patterns(edges: DataFrame, known: DataFrame | None = None, rounds: int = 3) -> DataFrame:
+    """(pattern, kind, trust) of the patterns whose instances are mostly identifiers.
 
-    ``mentions`` has (pattern, value, kind).  An instance starts at 1 if it is
-    a seed and at 0 otherwise.  Each round gives a pattern the mean of its
-    distinct instances, and an instance its best pattern's score if that is at
-    least ``least``.  A pattern needs ``support`` distinct instances.
+    ``edges`` has distinct (pattern, value, kind).  An instance starts at 1 if
+    it is a seed, at its score in ``known`` (value, score) if it is there, and
+    else at 0.  Each round gives a pattern the mean of its distinct instances,
+    and an instance its best pattern's score if that is at least ``TRUSTED``.
+    A pattern needs ``SUPPORT`` distinct instances.
     """
-    edges = materialize(mentions.groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "pattern-instances")
-    scores = edges.groupBy("value").agg(F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)).alias("score"))
-    for _ in range(rounds):
+    first = edges.groupBy("value").agg(F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)).alias("score"))
+    if known is not None:
+        first = first.join(known.withColumnRenamed("score", "known"), "value", "left").select("value", F.greatest("score", "known").alias("score"))
+    scores = first = materialize(first, "first-scores")
+    for left in reversed(range(rounds)):
         patterns = edges.join(scores, "value").groupBy("pattern").agg(F.avg("score").alias("trust"), F.count("*").alias("n"), F.mode("kind", True).alias("kind"))
-        patterns = materialize(patterns.where((F.col("trust") >= least) & (F.col("n") >= support)), "trusted-patterns")
-        scores = edges.join(patterns.select("pattern", "trust"), "pattern", "left").groupBy("value").agg(
-            F.greatest(F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)), F.coalesce(F.max("trust"), F.lit(0.0))).alias("score"))
-    return patterns.select("pattern", F.coalesce("kind", F.lit(4)).alias("kind"))
+        patterns = materialize(patterns.where((F.col("trust") >= TRUSTED) & (F.col("n") >= SUPPORT)), "trusted-patterns")
+        if left:
+            scores = first.unionByName(found_values(edges, patterns)).groupBy("value").agg(F.max("score").alias("score"))
+    return patterns.select("pattern", F.coalesce("kind", F.lit(4)).alias("kind"), "trust")
+
+
+def found_values(edges: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(value, score) of all instances of trusted ``patterns``: the trust of the best one."""
+    return edges.join(patterns.select("pattern", "trust"), "pattern").groupBy("value").agg(F.max("trust").alias("score"))
+
+
+def learned_patterns(docs: DataFrame, scanned: DataFrame, text_col: str = "text") -> DataFrame:
+    """(pattern, kind) of all trusted labels and word contexts; ``scanned`` is the :func:`scan` of ``docs``."""
+    edges = materialize(scanned.select(F.explode("mentions").alias("m")).groupBy("m.pattern", "m.value").agg(F.max("m.kind").alias("kind")), "label-values")
+    known = materialize(found_values(edges, trusted_patterns(edges)), "labelled-identifiers")
+    contexts = scanned.select(F.explode("contexts").alias("c")).groupBy("c.pattern", "c.value").agg(F.max("c.kind").alias("kind"))
+    identifiers = contexts.join(known, "value", "left").where("kind is not null or score is not null").groupBy("pattern").count()
+    most = F.floor(F.col("count") / TRUSTED + 1e-9).cast("int").alias("most")
+    contexts = materialize(identifiers.where(F.col("count") >= SUPPORT).select("pattern", most), "identifier-contexts")
+    values = materialize(context_values(docs, contexts, text_col), "values-in-contexts")
+    words = trusted_patterns(values, known, rounds=1)
+    more = known.union(found_values(values, words)).groupBy("value").agg(F.max("score").alias("score"))
+    return materialize(trusted_patterns(edges, more).union(words).select("pattern", "kind"), "learned-patterns")
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -273,12 +370,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     scanned = materialize(scan(docs, id_col, text_col), "scanned-texts")
     mentions = scanned.where(F.size("mentions") > 0).select("text_key", F.explode("mentions").alias("m")).select("text_key", "m.*")
-    # A pattern is trusted only with SUPPORT good instances, and the first ones are seeds; other contexts need no search.
-    contexts = materialize(
-        scanned.select(F.explode("seeds").alias("s")).select("s.*").distinct().groupBy("pattern").count()
-        .where(F.col("count") >= SUPPORT), "seed-contexts")
-    edges = ["pattern", "value", "kind"]
-    patterns = trusted_patterns(mentions.select(edges).union(in_contexts(docs, contexts, text_col).select(edges)))
+    patterns = learned_patterns(docs, scanned, text_col)
     among_words = in_contexts(docs, patterns.where(F.contains("pattern", F.lit(" "))), text_col)
     marked = (
         mentions.unionByName(among_words).join(patterns.withColumnRenamed("kind", "learned"), "pattern")

@@ -285,6 +285,37 @@ def test_words_around_seeds_find_other_identifiers(spark):
     assert all(len(got[i]) == 1 for i in range(18))
 
 
+def test_identifiers_behind_a_label_lead_to_word_contexts(spark):
+    made = [f"pw{k}" for k in range(9)]  # made-up passwords, too short to be seeds
+    seeds = ["".join(random.Random(k).choices("0123456789abcdef", k=24)) + "a1" for k in range(40)]
+    texts = [f"x{k} secret: {m} opens door{k}" for k, m in enumerate(made + seeds)] + ["it is pw77 opens all", "which tin opens all"]
+    got = {r.id: personal_data_text(r.spans) for r in personal_data.personal_data(table(spark, texts[:-1] + ["nothing"])).collect()}
+    assert got[0] == ["secret:11:14"] and got[49] == []  # "is _ opens" and "_ opens all" were never seen
+    texts = [f"x{k} secret: {m} opens doors" for k, m in enumerate(made + seeds)] + ["it is pw77 opens doors"]
+    got = {r.id: personal_data_text(r.spans) for r in personal_data.personal_data(table(spark, texts)).collect()}
+    assert got[49] == ["secret:6:10"]
+
+
+def test_contexts_are_trusted_as_if_every_value_were_scored(spark):
+    rng = random.Random(12)
+    hexes = ["".join(rng.choices("0123456789abcdef", k=20)) + "a1" for _ in range(60)]  # made-up credentials
+    common = ["of the", "to a", "key is", "use code"]
+    texts = []
+    for k in range(1500):
+        share = {"of the": 0.02, "to a": 0.5, "key is": 0.85, "use code": 1.0}[pair := rng.choice(common)]
+        texts.append(f"{pair} {rng.choice(hexes) if rng.random() < share else f'plain{rng.randrange(200)}'} end{k % 7}")
+    docs = table(spark, texts)
+    got = {r.pattern for r in personal_data.learned_patterns(docs, personal_data.scan(docs)).collect()}
+    values = {}
+    for text in texts:
+        low = text.split()
+        for first in range(len(low) - 2):
+            for place, (a, b) in enumerate(((1, 2), (0, 2), (0, 1))):
+                values.setdefault(f"{place} {low[first + a]} {low[first + b]}", set()).add(low[first + place])
+    assert got == {p for p, found in values.items() if len(found) >= 3 and sum(v in hexes for v in found) / len(found) >= 0.8}
+    assert got and len(got) < len(values) / 2
+
+
 def test_values_of_any_length_are_marked_whole(spark):
     rng = random.Random(10)
     made = ["".join(rng.choices("0123456789abcdef", k=30)) + "a1" for _ in range(12)]  # made-up credentials and PINs

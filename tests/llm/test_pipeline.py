@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on documents whose ids are missing or repeated.  All texts are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 import corpus_pipeline
 
@@ -35,3 +36,39 @@ def test_only_contaminated_rows_go(spark, tmp_path):
     rows = [(None, item), (None, clean), (None, clean), (7, item), (7, other), (8, item)]
     got = corpus_pipeline.without_benchmark_passages(spark, documents(spark, rows), str(tmp_path))
     assert kept(got) == sorted([(None, clean), (None, clean), (7, other)], key=str)
+
+
+def test_documents_of_low_quality_go_and_shared_lines_go(spark, tmp_path):
+    write_dataset(spark, tmp_path)
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    good = corpus_pipeline.good_documents(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in good.collect()} == {i for i in range(300) if i % 3}
+    cleaned = {r.doc_id: r for r in corpus_pipeline.without_shared_lines(spark, good, str(tmp_path)).collect()}
+    assert all("all rights" not in r.text and r.n_chars == len(r.text) for r in cleaned.values())
+    assert good.columns == docs.columns
+
+
+def test_token_ids_decode_to_the_text(spark, tmp_path):
+    rows = [(1, "one  two\n漢字"), (None, None), (3, ""), (3, "")]
+    got = corpus_pipeline.token_ids(spark, documents(spark, [(i, t or "") for i, t in rows]), "")
+    assert sorted(r.decoded_sha256 for r in got.collect()) == sorted(sha256((t or "").encode()).hexdigest() for _, t in rows)
+
+
+def test_all_stages_leave_the_clean_documents(spark, tmp_path):
+    texts = write_dataset(spark, tmp_path)
+    got = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    kept = [i for i in range(300) if i % 3 and i not in (7, 10)]  # 7 holds a benchmark item, 10 copies 8
+    assert got == {i: sha256(texts[i].split("\n")[0].encode()).hexdigest() for i in kept}
+
+
+def write_dataset(spark, folder):
+    """300 documents of which every third is spam, with a line that all share, one copy and one benchmark item."""
+    rng = random.Random(4)
+    item = prose(rng)
+    texts = [" ".join(rng.choice(["BUY", "$$$", "click!!", "FREE"]) for _ in range(60)) if i % 3 == 0 else prose(rng) for i in range(300)]
+    texts[7], texts[10] = item, texts[8]
+    texts = [t + "\nall rights reserved" for t in texts]
+    documents(spark, list(enumerate(texts))).write.parquet(str(folder / "documents.parquet"))
+    spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(300)], "doc_id long, quality int, toxic int").write.parquet(str(folder / "labels.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    return texts
