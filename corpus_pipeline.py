@@ -53,7 +53,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as token ids, with checksums of the ids and of the bytes that they decode to."""
-    both = byte_bpe.decoded(byte_bpe.encoded(docs, jobs.rank_file()), jobs.rank_file())
+    both = byte_bpe.encoded(docs, jobs.rank_file(), decode=True)
     return both.select("doc_id", "lang", "source", "n_tokens", "token_ids", F.sha2("token_ids", 256).alias("ids_sha256"),
                        F.sha2("text_bytes", 256).alias("decoded_sha256"))
 
