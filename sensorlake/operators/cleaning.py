@@ -21,6 +21,8 @@ infinite value masks the whole group, and values exactly on a bound stay.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,11 +36,10 @@ from sensorlake.schema import MEASURES
 DEFAULT_SIGMAS = 2.0
 
 # When n*sum(x^2) - sum(x)^2 keeps at least this share of n*sum(x^2), the
-# band test runs on the exact-for-small-integers sums; below it (a mean far
-# larger than the spread) it uses Spark's numerically stable moments.
+# sums decide the band test; below it (a mean far larger than the spread) the
+# group is summed once more around a point near its mean.
 _CANCELLATION_LIMIT = 1e-6
 
-
 # A power of two, so that scaling by it loses no digits, and the magnitude below which squares need it.
 _SCALE = 2.0 ** 540
 _SMALLEST_SQUARED = 2.0 ** -400
@@ -48,12 +49,20 @@ def _stat(measure: str, stat: str) -> str:
     return f"{measure}__{stat}"
 
 
-def measure_stats(readings: DataFrame, by: Sequence[str] = ("device",), measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One wide row per group with the moments every mask decision needs.
+def measure_stats(readings: DataFrame, by: Sequence[str] = ("device",), measures: Sequence[str] = MEASURES,
+                  sigmas: float | None = DEFAULT_SIGMAS) -> DataFrame:
+    """One wide row per group with the moments every mask decision needs, as a small written table.
+
+    Per measure: ``n`` present values, their mean and sample deviation, the
+    minimum, the maximum and the number of infinite values.  NaN is excluded
+    like NULL.  ``sum`` and ``sumsq`` add up ``v * scale - pivot``.
 
-    Per measure: ``n`` present values, their sum and sum of squares, the
-    stable mean and sample deviation, the minimum, the maximum and the number
-    of infinite values.  NaN is excluded like NULL.
+    Most groups are summed as they are (scale 1, pivot 0).  Where squares would
+    leave the range of a double, or a mean far larger than the spread would
+    cancel all digits, a second pass sums just those groups anew (the latter
+    only where a band of ``sigmas`` could mask a value; None for no band).  The pivot
+    has few digits, so taking it off rounds nothing, and sums that are exact
+    for values around 0 are exact for the same values around any mean.
     """
     aggs: list[Column] = []
     for m in measures:
@@ -65,21 +74,59 @@ def measure_stats(readings: DataFrame, by: Sequence[str] = ("device",), measures
             F.sum(finite * finite).alias(_stat(m, "sumsq")),
             F.avg(v).alias(_stat(m, "mean")),
             F.stddev_samp(finite).alias(_stat(m, "sd")),
-            # Once more at other scales, for groups whose squares leave the range of a double.
-            F.avg(finite / _SCALE).alias(_stat(m, "mean_large")),
-            F.stddev_samp(finite / _SCALE).alias(_stat(m, "sd_large")),
-            F.stddev_samp(finite * _SCALE).alias(_stat(m, "sd_small")),
             F.min(v).alias(_stat(m, "min")),
             F.max(v).alias(_stat(m, "max")),
             F.count(F.when(v.isin(float("inf"), float("-inf")), True)).alias(_stat(m, "ninf")),
         ]
-    stats = readings.groupBy(*by).agg(*aggs)
-    chosen = {}
+    stats = materialize(readings.groupBy(*by).agg(*aggs), "measure-stats")
+    stats = stats.withColumns({_stat(m, "anew"): _needs_second_pass(m, sigmas) for m in measures})
+    special = stats.where(reduce(or_, (F.col(_stat(m, "anew")) for m in measures)))
+    if special.isEmpty():
+        return stats.withColumns({_stat(m, c): F.lit(x) for m in measures for c, x in (("scale", 1.0), ("pivot", 0.0))})
+    return _summed_anew(readings, stats, special, by, measures)
+
+
+def _can_mask(m: str, sigmas: float) -> Column:
+    """Whether a group is large enough for a value outside its band: no value lies further than (n - 1) / sqrt(n) deviations from the mean."""
+    n = F.col(_stat(m, "n")).cast("double")
+    return (n - 1) * (n - 1) > sigmas * sigmas * n
+
+
+def _needs_second_pass(m: str, sigmas: float | None) -> Column:
+    n, s, q = (F.col(_stat(m, c)) for c in ("n", "sum", "sumsq"))
+    spreads = (n >= 2) & (F.col(_stat(m, "ninf")) == 0) & (F.col(_stat(m, "min")) < F.col(_stat(m, "max")))
+    cancels = F.lit(False) if sigmas is None else _can_mask(m, sigmas) & ~(n * q - s * s > _CANCELLATION_LIMIT * n * q)
+    return F.coalesce(spreads & (_is_large(m) | _is_small(m) | cancels), F.lit(False))
+
+
+def _summed_anew(readings: DataFrame, stats: DataFrame, special: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """``stats`` with the moments of the ``special`` groups taken around a pivot and at a scale of their own."""
+    frame = {}
+    for m in measures:
+        sd, spread = F.col(_stat(m, "sd")), F.col(_stat(m, "max")) - F.col(_stat(m, "min"))
+        step = F.pow(F.lit(2.0), F.floor(F.log2(F.when(sd > 0, sd).otherwise(spread))).cast("double"))
+        anew, extreme = F.col(_stat(m, "anew")), _is_large(m) | _is_small(m)
+        frame[_stat(m, "scale")] = F.when(anew & _is_large(m), 1 / _SCALE).when(anew & _is_small(m), _SCALE).otherwise(1.0)
+        frame[_stat(m, "pivot")] = F.when(anew & ~extreme, F.rint(F.col(_stat(m, "mean")) / step) * step).otherwise(0.0)
+    frame = special.select(*by, *(c.alias(name) for name, c in frame.items()))
+    aggs = []
     for m in measures:
-        mean, sd, large, small = _stat(m, "mean"), _stat(m, "sd"), _is_large(m), _is_small(m)
-        chosen[mean] = F.when(large & (F.col(_stat(m, "ninf")) == 0), F.col(f"{mean}_large") * _SCALE).otherwise(F.col(mean))
-        chosen[sd] = F.when(large, F.col(f"{sd}_large") * _SCALE).when(small, F.col(f"{sd}_small") / _SCALE).otherwise(F.col(sd))
-    return stats.withColumns(chosen).drop(*(_stat(m, c) for m in measures for c in ("mean_large", "sd_large", "sd_small")))
+        scaled = nan_to_null(m) * F.col(_stat(m, "scale"))
+        off = scaled - F.col(_stat(m, "pivot"))
+        aggs += [F.sum(off).alias(_stat(m, "sum")), F.sum(off * off).alias(_stat(m, "sumsq")), F.avg(scaled).alias(_stat(m, "mean")),
+                 F.stddev_samp(scaled).alias(_stat(m, "sd")), *(F.first(_stat(m, c)).alias(_stat(m, c)) for c in ("scale", "pivot"))]
+    rows = _join_stats(readings, frame, by, "inner")
+    anew = materialize(rows.groupBy(*by).agg(*aggs), "measure-stats-anew")
+    joined = _join_stats(stats, anew.withColumnsRenamed({c: f"anew_{c}" for c in anew.columns if c not in by}), by)
+    merged = {}
+    for m in measures:
+        scale = F.coalesce(f"anew_{_stat(m, 'scale')}", F.lit(1.0))
+        use = F.col(_stat(m, "anew"))
+        merged |= {_stat(m, c): F.when(use, F.col(f"anew_{_stat(m, c)}")).otherwise(F.col(_stat(m, c))) for c in ("sum", "sumsq")}
+        merged |= {_stat(m, c): F.when(use, F.col(f"anew_{_stat(m, c)}") / scale).otherwise(F.col(_stat(m, c))) for c in ("mean", "sd")}
+        merged |= {_stat(m, "scale"): scale, _stat(m, "pivot"): F.coalesce(f"anew_{_stat(m, 'pivot')}", F.lit(0.0))}
+    return joined.select(*stats.columns[:len(by)], *(merged.get(c, F.col(c)).alias(c) for c in [
+        *stats.columns[len(by):], *(_stat(m, c) for m in measures for c in ("scale", "pivot"))]))
 
 
 def _largest(m: str) -> Column:
@@ -120,7 +167,7 @@ def device_stats(readings: DataFrame, by: Sequence[str] = ("device",), measures:
     ``mean -+ sigmas*std`` and collapses to the common value for a constant
     group.
     """
-    return stats_in_rows(measure_stats(readings, by, measures), by, measures, sigmas, with_bounds)
+    return stats_in_rows(measure_stats(readings, by, measures, sigmas=None), by, measures, sigmas, with_bounds)
 
 
 def stats_in_rows(stats: DataFrame, by: Sequence[str] = ("device",), measures: Sequence[str] = MEASURES,
@@ -152,32 +199,29 @@ def band_constants(stats: DataFrame, by: Sequence[str], measures: Sequence[str]
 
     Computed once per group, so each row only does a handful of
     multiplications and comparisons.  For data whose sums are exact (small
-    integers, dyadic fractions) the test ``(n*v - S)^2 * (n-1) <= k^2 * n *
-    (n*Q - S^2)`` is exact whatever the order of summation, so a value
-    exactly on a bound is kept on any partitioning; when that form would
-    cancel badly (a mean far larger than the spread) the test compares with
-    the stable mean and deviation instead.
+    integers or dyadic fractions, around any mean) the test ``(n*u - S)^2 *
+    (n-1) <= k^2 * n * (n*Q - S^2)`` is exact whatever the order of summation,
+    so a value exactly on a bound is kept on any partitioning.  Only groups
+    that are extreme and flat at once are compared by the stable mean and
+    deviation instead.
     """
     k2 = F.lit(sigmas * sigmas)
     cols = [F.col(b) for b in by]
     for m in measures:
-        n = F.col(_stat(m, "n")).cast("double")
-        s, q = F.col(_stat(m, "sum")), F.col(_stat(m, "sumsq"))
+        n, s, q, scale = (F.col(_stat(m, c)).cast("double") for c in ("n", "sum", "sumsq", "scale"))
         spread = n * q - s * s
-        sd = F.col(_stat(m, "sd"))
-        usable = (F.col(_stat(m, "n")) >= 2) & (F.col(_stat(m, "ninf")) == 0)
+        usable = (n >= 2) & (F.col(_stat(m, "ninf")) == 0)
         constant = F.col(_stat(m, "min")) == F.col(_stat(m, "max"))
+        by_sums = spread > F.lit(_CANCELLATION_LIMIT) * n * q
+        sd = F.col(_stat(m, "sd")) * scale
         cols += [
-            # 0: mask every value, 1: keep every present value, 2: test by sums, 3: test by moments
-            F.when(~usable, F.lit(0)).when(constant, F.lit(1))
-            .when(~_is_large(m) & ~_is_small(m) & (spread > F.lit(_CANCELLATION_LIMIT) * n * q), F.lit(2)).otherwise(F.lit(3)).alias(_stat(m, "rule")),
-            n.alias(_stat(m, "nd")),
-            s.alias(_stat(m, "sum")),
-            (n - 1).alias(_stat(m, "nm1")),
-            (k2 * n * spread).alias(_stat(m, "limit_sums")),
-            F.col(_stat(m, "mean")).alias(_stat(m, "mean")),
-            sd.alias(_stat(m, "sd")),
-            F.lit(float(sigmas)).alias(_stat(m, "sigmas")),
+            scale.alias(_stat(m, "scale")),
+            F.when(by_sums, F.col(_stat(m, "pivot"))).otherwise(0.0).alias(_stat(m, "pivot")),
+            # A constant group keeps every present value, whatever the sums say.
+            F.when(constant, 0.0).when(by_sums, n).otherwise(1.0).alias(_stat(m, "times")),
+            F.when(constant, 0.0).when(by_sums, s).otherwise(F.col(_stat(m, "mean")) * scale).alias(_stat(m, "centre")),
+            F.when(by_sums, n - 1).otherwise(1.0).alias(_stat(m, "weight")),
+            F.when(~usable, -1.0).when(constant, 0.0).when(by_sums, k2 * n * spread).otherwise(k2 * sd * sd).alias(_stat(m, "limit")),
         ]
     return stats.select(*cols)
 
@@ -185,29 +229,23 @@ def band_constants(stats: DataFrame, by: Sequence[str], measures: Sequence[str]
 def keeps_value(m: str) -> Column:
     """True when the row's present value of ``m`` lies inside its group's band.
 
-    Expects the columns of :func:`band_constants` next to the value.
+    Expects the columns of :func:`band_constants` next to the value.  One short
+    formula serves all groups, so the generated code stays small enough to be
+    compiled.
     """
     v = nan_to_null(m)
-    rule = F.col(_stat(m, "rule"))
-    dev = F.col(_stat(m, "nd")) * v - F.col(_stat(m, "sum"))
-    off = v - F.col(_stat(m, "mean"))
-    inside = (
-        F.when(rule == 1, F.lit(True))
-        .when(rule == 2, dev * dev * F.col(_stat(m, "nm1")) <= F.col(_stat(m, "limit_sums")))
-        .when(rule == 3, F.abs(off) / F.col(_stat(m, "sigmas")) <= F.col(_stat(m, "sd")))
-        .otherwise(F.lit(False))
-    )
-    return v.isNotNull() & F.coalesce(inside, F.lit(False))
+    off = (v * F.col(_stat(m, "scale")) - F.col(_stat(m, "pivot"))) * F.col(_stat(m, "times")) - F.col(_stat(m, "centre"))
+    return F.coalesce(off * off * F.col(_stat(m, "weight")) <= F.col(_stat(m, "limit")), F.lit(False))
 
 
-def _join_stats(readings: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+def _join_stats(readings: DataFrame, stats: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
     cond = None
     renamed = stats.select(*[F.col(b).alias(f"__k_{b}") for b in by],
                            *[c for c in stats.columns if c not in by])
     for b in by:
         c = readings[b].eqNullSafe(renamed[f"__k_{b}"])
         cond = c if cond is None else cond & c
-    return readings.join(renamed, cond, "left")
+    return readings.join(renamed, cond, how)
 
 
 def mask_outliers(readings: DataFrame, by: Sequence[str] = ("device",), measures: Sequence[str] = MEASURES,
@@ -218,7 +256,7 @@ def mask_outliers(readings: DataFrame, by: Sequence[str] = ("device",), measures
     ``flag_suffix`` set, a boolean ``<measure><suffix>`` column per measure
     tells whether a present value was removed by the mask.
     """
-    stats = materialize(band_constants(measure_stats(readings, by, measures), by, measures, sigmas), "band-stats")
+    stats = materialize(band_constants(measure_stats(readings, by, measures, sigmas), by, measures, sigmas), "band-stats")
     joined = _join_stats(readings, stats, by)
     replaced = {}
     for m in measures:

@@ -40,8 +40,10 @@ def add_ordered_slices(df: DataFrame, by: Sequence[str], order: Sequence[str], s
 
     ``slices`` defaults to one per ``SLICE_ROWS`` rows, and at least
     ``spark.sql.shuffle.partitions``, so slices keep their size as the input
-    grows.  Within a group, a higher slice number holds only later rows.
+    grows.  Within a group, a higher slice number holds only later rows.  The
+    input is written first: it is counted, sampled and sliced, but computed once.
     """
+    df = materialize(df, "rows-to-slice")
     n = slices or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // SLICE_ROWS))
     keys = [F.col(c).asc_nulls_first() for c in (*by, *order)]
     sliced = df.repartitionByRange(n, *keys).withColumn(SLICE, F.spark_partition_id())

@@ -28,7 +28,7 @@ def alert_bands(history: DataFrame) -> DataFrame:
     """
     finite = history.where("device IS NOT NULL").withColumns(
         {m: F.when(~F.col(m).isin(*INFINITE), F.col(m)) for m in MEASURES})
-    stats = materialize(measure_stats(finite), "history-stats")
+    stats = measure_stats(finite)
     constants = band_constants(stats, ("device",))
     bounds = stats_in_rows(stats, with_bounds=True).groupBy("device").agg(
         *[F.max(F.when(F.col("measure") == m, F.col(b))).alias(f"{m}__{b}") for m in MEASURES for b in ("lo", "hi")])

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pyarrow.parquet as pq
 import pytest
 
+from sensorlake.operators.cleaning import mask_outliers
 from sensorlake.plans import jobs
 from tests.oracle import same_rows
 
@@ -52,3 +53,13 @@ def test_outlier_mask_is_exact(spark, sf001, scale):
             r["ts"] = r["ts"].replace(tzinfo=None)
     ok, why = same_rows(jobs.outlier_mask(spark, folder).collect(), _exact_mask(rows))
     assert ok, why
+
+
+@pytest.mark.parametrize("offset", [0, 12345, 1234567, 10**7, 2**40, -(2**33)])
+@pytest.mark.parametrize("partitions", [1, 3, 9])
+def test_values_on_the_edge_stay_around_any_mean(spark, offset, partitions):
+    """Seven equal readings and one on either side: both lie exactly two sample deviations from the mean."""
+    rows = [("d", offset + d) for d in (0.0, 0, -1, 0, 0, 1, 0, 0, 0)] + [("other", 1.0), ("other", 2.0), (None, float(offset)), (None, offset + 3.0)]
+    readings = spark.createDataFrame([(d, float(v)) for d, v in rows], "device string, temp double").repartition(partitions)
+    kept = mask_outliers(readings, measures=("temp",)).where("temp is not null").groupBy("device").count().collect()
+    assert {r.device: r["count"] for r in kept} == {"d": 9, "other": 2, None: 2}
