@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from sensorlake.functions.wire import nan_to_null
 from sensorlake.operators.slices import SLICE, add_ordered_slices
 from sensorlake.schema import MEASURES
+from sensorlake.session import materialize
+
+# Widths of the time slices of a thinned series.
+SLICE_MICROS = {"hour": 3_600_000_000, "day": 86_400_000_000}
 
 
 def timestamp_means(readings: DataFrame, keys: Sequence[str] = ("device", "ts"),
@@ -33,6 +37,29 @@ def long_series(means: DataFrame, ids: Sequence[str], measures: Sequence[str] =
     return means.unpivot(list(ids), list(measures), "measure", "value")
 
 
+def thinned_series(means: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """First, last, lowest and highest point per device, measure and time slice: all that a line in one pixel's width shows.
+
+    ``means`` has one row per device and ``ts``.  Slices are UTC hours and UTC
+    days (``width``); a day is put together from its hours, so the points are
+    reduced once.  NULL values are left out, and so are slices without points.
+    """
+    at = F.unix_micros("ts")
+    start = {width: lambda t, micros=micros: F.timestamp_micros(t - F.pmod(t, F.lit(micros))) for width, micros in SLICE_MICROS.items()}
+    hours = long_series(means.select("device", "ts", *measures), ("device", "ts"), measures).where("value is not null").groupBy(
+        "device", "measure", start["hour"](at).alias("slice_start")).agg(
+        F.count(F.lit(1)).alias("n_points"), F.min(F.struct("ts", "value")).alias("first"), F.max(F.struct("ts", "value")).alias("last"),
+        F.min("value").alias("lowest"), F.max("value").alias("highest"))
+    hours = materialize(hours, "hourly-points")
+    days = hours.groupBy("device", "measure", start["day"](F.unix_micros("slice_start")).alias("slice_start")).agg(
+        F.sum("n_points").alias("n_points"), F.min("first").alias("first"), F.max("last").alias("last"),
+        F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+    both = hours.withColumn("width", F.lit("hour")).unionByName(days.withColumn("width", F.lit("day")))
+    return both.select(
+        "device", "measure", "width", "slice_start", "n_points", F.col("first.ts").alias("first_ts"), F.col("first.value").alias("first_value"),
+        F.col("last.ts").alias("last_ts"), F.col("last.value").alias("last_value"), "lowest", "highest")
+
+
 def device_activity(readings: DataFrame) -> DataFrame:
     """``(device, n_readings, share)``: rows per device text, NULL device its own group."""
     counts = readings.groupBy("device").agg(F.count(F.lit(1)).alias("n_readings"))

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import casts, wire
 from sensorlake.functions.wire import encode_readings
-from sensorlake.operators import cleaning, devices, quality, series, snapshot
+from sensorlake.operators import cleaning, comparison, devices, quality, series, snapshot
 from sensorlake.operators.quality import duplicate_groups
 from sensorlake.plans import dashboard
 from sensorlake.schema import DECODED_SCHEMA, DEFAULT_ANCHOR, MEASURES, READING_COLUMNS, READING_SCHEMA
 from sensorlake.session import materialize, new_work_dir, written_result
 from sensorlake.sources import files, tables, topics
 from sensorlake.sources.store import BatchStore
-from sensorlake.streaming import alerts, ingest, refresh, rollup
+from sensorlake.streaming import alerts, ingest, refresh, rollup, sessions
 
 ANCHOR = DEFAULT_ANCHOR
 
@@ -115,6 +115,16 @@ def masked_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.masked_counts(tables.readings(spark, folder), tables.registry(spark, folder), ANCHOR)
 
 
+def thinned_dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard series thinned for drawing: first, last, lowest and highest value per hour and per day."""
+    return series.thinned_series(dashboard_means(spark, folder))
+
+
+def anchor_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored reading of other devices minus what the anchor last measured by then."""
+    return comparison.compare_with_anchor(tables.load_table(spark, folder, "sequenced_readings"), ANCHOR)
+
+
 def hidden_rows_after_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Per device, stored readings hidden because they lie after the cutoff."""
     return snapshot.hidden_after_cutoff(tables.readings(spark, folder), ANCHOR)
@@ -384,6 +394,14 @@ def outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/alerts")
 
 
+def streaming_device_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's unbroken spells of reporting, brought up to date by every micro-batch; late messages extend or join them."""
+    work = new_work_dir(spark, "device-sessions")
+    store = BatchStore(f"{work}/stretches")
+    sessions.start_device_sessions(_message_stream(spark, folder), store, f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
+    return sessions.device_sessions(spark, store)
+
+
 # -- delivery and coverage ------------------------------------------------------
 
 def message_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
