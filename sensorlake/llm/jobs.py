@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm import (byte_bpe, chat, decontaminate, embedding_dedup, language, line_dedup, personal_data, phrases, quality, shards,
                             simhash, token_counts, whitening)
+from sensorlake.session import new_work_dir
 from sensorlake.sources.tables import load_table
 
 SHARDS = 16
@@ -38,8 +39,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and slot of every document in 16 shuffled shards, and its shard if there were one more."""
-    placed = shards.shuffled_shards(load_table(spark, folder, "documents"), SHARDS)
+    """Every document written to one of 16 shuffled shards: its shard and slot there, and its shard if there were one more."""
+    shuffled, path = shards.shuffled_shards(load_table(spark, folder, "documents"), SHARDS), new_work_dir(spark, "shards")
+    shards.write_shards(shuffled, path)
+    placed = spark.read.schema(shuffled.schema).parquet(path)
     text = F.coalesce("text", F.lit(""))
     return placed.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),

@@ -9,7 +9,7 @@ sorts or holds more than a bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.session import materialize
@@ -45,9 +45,8 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0, id_col: str = "
         F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), *docs.columns), F.lit(buckets)).alias("bucket"),
         row.alias("row"))
     sizes = placed.groupBy("shard", "bucket").count()
-    starts = sizes.alias("a").join(
-        sizes.alias("b"), (F.col("a.shard") == F.col("b.shard")) & (F.col("b.bucket") < F.col("a.bucket")), "left"
-    ).groupBy("a.shard", "a.bucket").agg(F.coalesce(F.sum("b.count"), F.lit(0)).alias("first"))
+    earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("shard", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))  # one row per bucket
     starts = materialize(starts, "bucket-starts")
     # A fixed number of partitions, buckets in order, and sorted rows make the shuffle's outcome
     # independent of the order in which rows arrive, so a repeated task gives the same slots.
@@ -64,6 +63,8 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0, id_col: str = "
 
 
 def write_shards(shuffled: DataFrame, path: str) -> None:
-    """Write one folder ``shard=<n>`` per shard under ``path``, the files and their rows in slot order."""
-    (shuffled.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    """Write the result of :func:`shuffled_shards` as it leaves the shuffle: one folder ``shard=<n>`` per shard under ``path``.
+
+    A file holds whole buckets, its rows in slot order; ``slot`` says where they belong in the shard.
+    """
+    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

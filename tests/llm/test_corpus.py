@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import regex
 import tiktoken
@@ -378,3 +379,19 @@ def test_chat_snapshots_collapse(spark):
     got = {r.conv_id: r for r in chat.chat_texts(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert set(got) == {4, 6} and (got[4].n_turns, got[4].n_copies) == (4, 2)
     assert got[6].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nother < |im_end|><|im_end|>\n"
+
+
+def test_written_shards_keep_the_shuffled_order(spark, tmp_path):
+    docs = table(spark, [f"text {i}" for i in range(3000)])
+    shuffled = shards.shuffled_shards(docs, 3, bucket_bytes=2000)
+    want = {(r.shard, r.slot): r.doc_id for r in shuffled.collect()}
+    shards.write_shards(shuffled, str(tmp_path / "out"))
+    found = {}
+    for file in (tmp_path / "out").glob("shard=*/*.parquet"):
+        rows = pq.ParquetFile(file).read(columns=["slot", "doc_id"]).to_pylist()
+        slots = [r["slot"] for r in rows]
+        assert slots == sorted(slots)
+        found |= {(int(file.parent.name.split("=")[1]), r["slot"]): r["doc_id"] for r in rows}
+    assert found == want and len(want) == 3000
+    in_order = [found[0, slot] for slot in range(sum(shard == 0 for shard, _ in found))]
+    assert in_order != sorted(in_order)
