@@ -62,3 +62,18 @@ def test_temporary_work_removes_only_its_own_tables(spark):
         path = gone.inputFiles()[0].rsplit("/", 1)[0]
         assert gone.count() == 3
     assert kept.count() == 2 and not path_exists(spark, path)
+
+
+def test_a_live_store_stays_small(spark, tmp_path):
+    """Over many batches, also after a restart, the store holds few folders and every row once."""
+    (tmp_path / "checkpoint").mkdir()
+    (tmp_path / "checkpoint" / "metadata").write_text("made-up query id")
+    counts = []
+    for run in range(2):
+        store = BatchStore(str(tmp_path / "store"))
+        write = ingest.stored_by(store, str(tmp_path / "checkpoint"), compact_every=3)
+        for batch_id in range(12 * run, 12 * run + 12):
+            write(spark.range(batch_id * 10, batch_id * 10 + 10), batch_id)
+            counts.append(len(list((tmp_path / "store" / "batches").iterdir())))
+    assert max(counts[:12]) <= 6 and max(counts) <= 9
+    assert sorted(r.id for r in store.read(spark).collect()) == list(range(240))
