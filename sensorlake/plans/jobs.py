@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import casts, wire
 from sensorlake.functions.wire import encode_readings
-from sensorlake.operators import cleaning, comparison, devices, quality, series, snapshot
+from sensorlake.operators import cleaning, comparison, devices, outages, quality, series, snapshot
 from sensorlake.operators.quality import duplicate_groups
 from sensorlake.plans import dashboard
 from sensorlake.schema import DECODED_SCHEMA, DEFAULT_ANCHOR, MEASURES, READING_COLUMNS, READING_SCHEMA
@@ -416,6 +416,12 @@ def device_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reporting_gaps(registered)
 
 
+def site_silence(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely network outages: times when two or more devices of a site sent nothing for over six hours."""
+    sent = wire.decode_messages(tables.messages(spark, folder), ("timestamp",)).select("device", F.col("timestamp").alias("ts"))
+    return outages.site_silence(sent, tables.registry(spark, folder))
+
+
 def stage_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per registered device and day, how many readings the CSV, the archive, the topics and the store hold."""
     return quality.stage_counts({
