@@ -359,6 +359,23 @@ def test_vector_links(spark):
     assert got[len(rows) - 2].component_id == 0
 
 
+@pytest.mark.parametrize("number", ["float", "double"])
+def test_vectors_of_every_length_link_with_their_own(spark, number):
+    rng = np.random.default_rng(5)
+    near = {n: rng.normal(size=n) for n in (1, 2, 3, 7, 64, 100)}
+    rows = [(v + (k > 0) * 1e-3 * rng.normal(size=n)).tolist() for n, v in near.items() for k in range(4)]
+    rows += [(-near[n]).tolist() for n in near] + [near[64].tolist()]
+    got = {r.id: r for r in embedding_dedup.cosine_links(
+        spark.createDataFrame(list(enumerate(rows)), f"vec_id long, embedding array<{number}>").repartition(3)).collect()}
+
+    def linked(a, b):
+        return len(a) == len(b) and np.dot(a, b) >= 0.9 * np.linalg.norm(a) * np.linalg.norm(b)
+
+    for i, row in enumerate(rows):
+        partners = [j for j, other in enumerate(rows) if j != i and linked(row, other)]
+        assert (got[i].n_links, got[i].component_id) == (len(partners), min([i, *partners])), i
+
+
 def test_shards_hold_every_row_once(spark):
     texts = texts_with_copies()
     docs = table(spark, texts).withColumnRenamed("others", "slot")
