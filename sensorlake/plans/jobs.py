@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import casts, wire
 from sensorlake.functions.wire import encode_readings
-from sensorlake.operators import cleaning, comparison, devices, outages, quality, series, snapshot
+from sensorlake.operators import cleaning, comparison, devices, distributions, grid, levels, outages, quality, series, snapshot
 from sensorlake.operators.quality import duplicate_groups
 from sensorlake.plans import dashboard
 from sensorlake.schema import DECODED_SCHEMA, DEFAULT_ANCHOR, MEASURES, READING_COLUMNS, READING_SCHEMA
@@ -120,6 +120,21 @@ def thinned_dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.thinned_series(dashboard_means(spark, folder))
 
 
+def even_grid_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard series of all devices on one quarter-hour grid, so that they can be compared time by time."""
+    return grid.even_grid(dashboard_means(spark, folder))
+
+
+def device_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registered device and measure, the spans of steady level in its hourly dashboard series."""
+    return levels.device_levels(dashboard_means(spark, folder))
+
+
+def measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Low, middle and high values per device, measure and day, and per month from the stored daily summaries."""
+    return distributions.stored_quantiles(tables.readings(spark, folder))
+
+
 def anchor_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored reading of other devices minus what the anchor last measured by then."""
     return comparison.compare_with_anchor(tables.load_table(spark, folder, "sequenced_readings"), ANCHOR)
