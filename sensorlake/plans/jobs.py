@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import casts, wire
 from sensorlake.functions.wire import encode_readings
-from sensorlake.operators import cleaning, comparison, devices, distributions, grid, levels, outages, quality, series, snapshot
+from sensorlake.operators import (cleaning, climate, comparison, confirmation, devices, distributions, estimates, grid, levels, outages, quality,
+                                  repair, rolling, series, snapshot)
 from sensorlake.operators.quality import duplicate_groups
 from sensorlake.plans import dashboard
 from sensorlake.schema import DECODED_SCHEMA, DEFAULT_ANCHOR, MEASURES, READING_COLUMNS, READING_SCHEMA
@@ -140,6 +141,21 @@ def anchor_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return comparison.compare_with_anchor(tables.load_table(spark, folder, "sequenced_readings"), ANCHOR)
 
 
+def rolling_median_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored values far from the median of the hours around them, which the two-sigma band can miss."""
+    return rolling.rolling_median_outliers(tables.load_table(spark, folder, "sequenced_readings"))
+
+
+def device_climate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered devices sorted by the conditions that the first three stand for."""
+    return climate.climate_groups(climate.climate_figures(tables.readings(spark, folder), tables.registry(spark, folder)))
+
+
+def missing_light_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely the light was on where a stored reading lacks that flag."""
+    return estimates.light_estimates(tables.load_table(spark, folder, "sequenced_readings"))
+
+
 def hidden_rows_after_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Per device, stored readings hidden because they lie after the cutoff."""
     return snapshot.hidden_after_cutoff(tables.readings(spark, folder), ANCHOR)
@@ -227,6 +243,12 @@ def csv_to_dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.dashboard_series(received, tables.registry(spark, folder), ANCHOR)
 
 
+def corrected_days_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """The store after a corrected CSV replaced the device days that it covers, written as a new table."""
+    corrected = casts.type_raw_readings(tables.raw_lines(spark, folder))
+    return materialize(repair.replace_device_days(tables.readings(spark, folder), corrected), "corrected-store")
+
+
 # -- archive and messages ---------------------------------------------------
 
 def archive_line_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,6 +262,17 @@ def archive_to_readings(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("archive", wire.decode_reading(F.col("value")).alias("r")).select("archive", "r.*")
 
 
+def refill_store_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived readings that never reached the store, appended to it; the added ones with their archive line."""
+    lines = files.archive_line_files(tables.archive_lines(spark, folder), keep=("path", "line_no"))
+    archived = lines.select("path", "line_no", wire.decode_reading(F.col("value")).alias("r")).select("path", "line_no", "r.*")
+    store = BatchStore(f"{new_work_dir(spark, 'refilled')}/store")
+    store.append(tables.readings(spark, folder), 0)
+    added = materialize(repair.missing_readings(archived, store.read(spark)), "added-readings")
+    store.append(added.select(*READING_COLUMNS), 1)
+    return added
+
+
 def publish_archive_to_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Every archive data line sent, unkeyed, to its device's topic; the topic log read back."""
     log = new_work_dir(spark, "topic-log")
@@ -409,6 +442,11 @@ def outlier_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/alerts")
 
 
+def confirmed_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alert with the number of other devices at its site that raised the same one within an hour."""
+    return confirmation.confirmed_alerts(outlier_alerts(spark, folder), tables.registry(spark, folder))
+
+
 def streaming_device_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's unbroken spells of reporting, brought up to date by every micro-batch; late messages extend or join them."""
     work = new_work_dir(spark, "device-sessions")

@@ -8,6 +8,8 @@ for all devices and partition pruning serves later per-device reads.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,8 +101,8 @@ def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     return lines.filter(~name.startswith(".")).select(folder.alias("archive"), "value")
 
 
-def archive_line_files(lines: DataFrame, root_name: str = "archive") -> DataFrame:
-    """``(archive, value)`` from a listing of archive lines with their relative ``path``.
+def archive_line_files(lines: DataFrame, root_name: str = "archive", keep: Sequence[str] = ()) -> DataFrame:
+    """``(*keep, archive, value)`` from a listing of archive lines with their relative ``path``.
 
     Keeps lines of ``<root_name>/<folder>/<name>`` files whose name ends in
     ``json`` and does not start with a dot.
@@ -108,5 +110,5 @@ def archive_line_files(lines: DataFrame, root_name: str = "archive") -> DataFram
     pattern = rf"^{root_name}/([^/]+)/([^/]+)$"
     folder = F.regexp_extract("path", pattern, 1)
     name = F.regexp_extract("path", pattern, 2)
-    keep = F.col("path").rlike(pattern) & name.endswith(ARCHIVE_DATA_SUFFIX) & ~name.startswith(".")
-    return lines.filter(keep).select(folder.alias("archive"), F.col("value"))
+    is_data = F.col("path").rlike(pattern) & name.endswith(ARCHIVE_DATA_SUFFIX) & ~name.startswith(".")
+    return lines.filter(is_data).select(*keep, folder.alias("archive"), F.col("value"))
