@@ -19,7 +19,7 @@ from sensorlake.operators import (cleaning, climate, comparison, confirmation, d
 from sensorlake.operators.quality import duplicate_groups
 from sensorlake.plans import dashboard
 from sensorlake.schema import DECODED_SCHEMA, DEFAULT_ANCHOR, MEASURES, READING_COLUMNS, READING_SCHEMA
-from sensorlake.session import materialize, new_work_dir, written_result
+from sensorlake.session import checkpoint_root, materialize, new_work_dir, temporary_work
 from sensorlake.sources import files, tables, topics
 from sensorlake.sources.store import BatchStore
 from sensorlake.streaming import alerts, ingest, refresh, rollup, sessions
@@ -80,10 +80,17 @@ def device_activity(spark: SparkSession, folder: str) -> DataFrame:
     return series.device_activity(tables.readings(spark, folder))
 
 
+def current_table(spark: SparkSession, name: str) -> refresh.DashboardTables:
+    """Where the batch jobs keep the dashboard's ``series`` or ``activity``; the latest complete run is the current table."""
+    return refresh.DashboardTables(f"{checkpoint_root(spark)}/dashboard-{name}")
+
+
 def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's chart lines, as a newly written table: masked means per registered device and timestamp, long form."""
-    return written_result(spark, lambda: dashboard.dashboard_series(
-        tables.readings(spark, folder), tables.registry(spark, folder), ANCHOR), "dashboard-series")
+    """The dashboard's chart lines, replacing the current table: masked means per registered device and timestamp, long form."""
+    with temporary_work(spark):
+        series = dashboard.dashboard_series(tables.readings(spark, folder), tables.registry(spark, folder), ANCHOR)
+        written = current_table(spark, "series").publish(spark, series=series)
+    return spark.read.schema(series.schema).parquet(f"{written}/series")
 
 
 def dashboard_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +99,11 @@ def dashboard_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's activity pie, as a newly written table: rows and share of the snapshot per device."""
-    return written_result(spark, lambda: dashboard.dashboard_activity(tables.readings(spark, folder), ANCHOR), "dashboard-activity")
+    """The dashboard's activity pie, replacing the current table: rows and share of the snapshot per device."""
+    with temporary_work(spark):
+        activity = dashboard.dashboard_activity(tables.readings(spark, folder), ANCHOR)
+        written = current_table(spark, "activity").publish(spark, activity=activity)
+    return spark.read.schema(activity.schema).parquet(f"{written}/activity")
 
 
 def temperature_series(spark: SparkSession, folder: str) -> DataFrame:

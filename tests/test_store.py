@@ -2,6 +2,7 @@
 
 import pytest
 
+from sensorlake.plans import jobs
 from sensorlake.session import matching_paths, materialize, new_work_dir, path_exists, temporary_work
 from sensorlake.sources import tables, topics
 from sensorlake.sources.store import BatchStore
@@ -77,3 +78,11 @@ def test_a_live_store_stays_small(spark, tmp_path):
             counts.append(len(list((tmp_path / "store" / "batches").iterdir())))
     assert max(counts[:12]) <= 6 and max(counts) <= 9
     assert sorted(r.id for r in store.read(spark).collect()) == list(range(240))
+
+
+def test_batch_jobs_replace_the_current_dashboard_table(spark, sf001, odd):
+    for job, name in ((jobs.dashboard_series, "series"), (jobs.dashboard_activity, "activity")):
+        earlier, later = job(spark, odd), job(spark, sf001)
+        current = getattr(jobs.current_table(spark, name), name)(spark)
+        assert sorted(current.collect(), key=repr) == sorted(later.collect(), key=repr)
+        assert earlier.count() != later.count()  # a reader of the table before keeps its rows
