@@ -7,8 +7,10 @@ from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from sensorlake.operators import batches as batches_of
 from sensorlake.operators import confirmation, rolling
 from sensorlake.plans import jobs
 from sensorlake.schema import MEASURES
@@ -82,3 +84,17 @@ def test_confirmation_reaches_exactly_an_hour(spark):
     registry = spark.sql("SELECT device, 's' AS topic FROM VALUES ('a'), ('b'), ('c') AS v(device)")
     got = {r.offset: r.n_others for r in confirmation.confirmed_alerts(alerts, registry).collect()}
     assert got == {1: 1, 2: 2, 3: 1, 4: 1, 5: 0, 6: 0}
+
+
+@pytest.mark.parametrize("whole", [0, 100])
+def test_large_devices_are_judged_like_small_ones(spark, sf001, whole):
+    readings = tables.load_table(spark, sf001, "sequenced_readings")
+    got = rolling.rolling_median_outliers(readings, whole=whole).collect()
+    want = rolling.rolling_median_outliers(readings).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and want
+
+
+def test_many_small_devices_share_a_python_call():
+    frames = [pd.DataFrame({"device": list(text), "n": range(len(text))}) for text in ("aab", "bbbbbb", "c", "cdde", "")]
+    batches = ["".join(b["device"]) for b in batches_of.whole_groups(frames, "device", rows=3)]
+    assert batches == ["aa", "bbbbbbbccdde"]
