@@ -5,12 +5,13 @@ import itertools
 import math
 import os
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from sensorlake.operators import levels
+from sensorlake.operators import grid, levels
 from sensorlake.plans import jobs
 from sensorlake.schema import MEASURES
 from sensorlake.sources import tables
@@ -115,3 +116,11 @@ def test_quantiles_of_days_and_months_hold_their_rank(spark, scale):
         for share, value in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
             first, last = bisect.bisect_left(values, value) + 1, bisect.bisect_right(values, value)
             assert first <= last and first - max(1, 0.01 * n) <= share * n <= last + max(1, 0.01 * n), (key, share)
+
+
+def test_series_cut_together_are_cut_like_single_ones():
+    rng = np.random.default_rng(7)
+    series = [rng.normal(size=n) + np.repeat(rng.integers(0, 3, 4) * 5, n // 4 + 1)[:n] for n in (1, 2, 3, 40, 41, 90, 200, 7, 41, 300) * 12]
+    starts = levels.all_level_starts(series)
+    assert starts == [levels.level_starts(one) for one in series]
+    assert len({len(s) for s in starts}) > 2 and [len(s) for s in series if len(s) < 2] and levels.all_level_starts([]) == []
