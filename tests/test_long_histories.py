@@ -124,3 +124,21 @@ def test_series_cut_together_are_cut_like_single_ones():
     starts = levels.all_level_starts(series)
     assert starts == [levels.level_starts(one) for one in series]
     assert len({len(s) for s in starts}) > 2 and [len(s) for s in series if len(s) < 2] and levels.all_level_starts([]) == []
+
+
+def test_grid_joins_points_across_blocks_and_shuffles_them_once(spark):
+    block = timedelta(microseconds=grid.BLOCK_MICROS)
+    edge = datetime(1970, 1, 1) + 2800 * block
+    # Made up: a line of points three hours apart over the edge of two blocks, a gap that is too long, and a lone point on the grid.
+    at = [edge - timedelta(hours=4, minutes=1), edge - timedelta(hours=1, minutes=1), edge + timedelta(hours=1, minutes=59), edge + timedelta(hours=9)]
+    rows = [("a", t, float(i), None if i == 1 else float(i)) for i, t in enumerate(at)]
+    means = spark.createDataFrame(rows, "device string, ts timestamp_ntz, co double, temp double").withColumn("ts", F.col("ts").cast("timestamp"))
+    on_grid = grid.even_grid(means, ("co", "temp"))
+    got = {r.ts: (r.co, r.temp) for r in on_grid.select(F.col("ts").cast("timestamp_ntz").alias("ts"), "co", "temp").collect()}
+    line = [edge + k * QUARTER for k in range(-16, 8)]
+    assert sorted(got) == [*line, at[3]] and got[at[3]] == (3.0, 3.0)
+    for t in line:
+        along = (t - at[0]) / timedelta(hours=3)
+        assert got[t] == (pytest.approx(along), pytest.approx(along))
+    plan = on_grid._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
