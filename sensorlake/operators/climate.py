@@ -1,13 +1,16 @@
 """The fleet sorted by climate: which devices live in conditions like those of a few named ones.
 
 Readings are reduced to four figures per device.  Grouping them reads only that
-small table, once per step, and each step returns one row per group.
+small table, once per step, and each task of a step returns one row per group.
+Steps can be many, so each is a single stage that needs no newly compiled code.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +50,30 @@ def _nearest(centres: Mapping[str, list[float]]) -> Column:
     return F.array(*map(F.lit, names))[first]
 
 
+def _nearest_rows(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Position of the centre that :func:`_nearest` names, per row of ``points``."""
+    return sum((np.square(points[:, i, None] - centres[:, i]) for i in range(points.shape[1])), 0.0).argmin(axis=1)
+
+
+def _step(scaled: DataFrame, centres: np.ndarray, before: np.ndarray | None) -> tuple[np.ndarray, int]:
+    """The centres moved to the mean of their devices, and how many devices changed their group since ``before``."""
+    def totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros((len(centres), 2 + len(FIGURES)))
+        for frame in frames:
+            points = frame.to_numpy(dtype=float)
+            group = _nearest_rows(points, centres)
+            changed = np.ones(len(points)) if before is None else group != _nearest_rows(points, before)
+            np.add.at(found, group, np.c_[np.ones(len(points)), changed, points])
+        yield pd.DataFrame({"centre": range(len(centres)), "totals": list(found)})
+
+    found = np.zeros((len(centres), 2 + len(FIGURES)))
+    points = scaled.select(*(F.col("scaled")[i].alias(name) for i, name in enumerate(FIGURES)))
+    for row in points.mapInPandas(totals, "centre int, totals array<double>").collect():
+        found[row.centre] += row.totals
+    n = found[:, :1]
+    return np.where(n > 0, found[:, 2:] / np.maximum(n, 1), centres), int(found[:, 1].sum())
+
+
 def climate_groups(figures: DataFrame, climates: Mapping[str, str] = CLIMATES) -> DataFrame:
     """``figures`` with each device's ``climate``.
 
@@ -64,11 +91,9 @@ def climate_groups(figures: DataFrame, climates: Mapping[str, str] = CLIMATES) -
     centres = {name: first[device] for name, device in climates.items() if device in first}
     if not centres:
         return figures.select("device", F.lit(None).cast("string").alias("climate"), *FIGURES)
-    before = None
+    names, now, before = list(centres), np.array(list(centres.values())), None
     while True:
-        changes = F.lit(1) if before is None else (_nearest(before) != _nearest(centres)).cast("int")
-        groups = scaled.groupBy(_nearest(centres).alias("climate")).agg(
-            F.sum(changes).alias("changed"), F.array(*(F.avg(F.col("scaled")[i]) for i in range(len(FIGURES)))).alias("centre")).collect()
-        if not sum(g.changed for g in groups):
-            return scaled.select("device", _nearest(centres).alias("climate"), *FIGURES)
-        before, centres = centres, {**centres, **{g.climate: g.centre for g in groups}}
+        moved, changed = _step(scaled, now, before)
+        if not changed:
+            return scaled.select("device", _nearest(dict(zip(names, now.tolist()))).alias("climate"), *FIGURES)
+        before, now = now, moved

@@ -94,3 +94,13 @@ def test_flags_that_are_all_equal(spark, flags, want):
                          UNION ALL VALUES (8, NULL, 3D, double('NaN')), (9, NULL, NULL, double('Infinity'))""")
     got = [tuple(r) for r in estimates.light_estimates(rows, ("co", "temp")).collect()]
     assert got == ([] if want is None else [(8, want)])
+
+
+def test_a_climate_step_moves_centres_in_one_stage(spark):
+    points = np.array([[0.0, 0, 0, 0], [2, 0, 0, 0], [1, 0, 0, 0], [9, 9, 9, 9]])
+    scaled = spark.createDataFrame([(p,) for p in points.tolist()], "scaled array<double>").repartition(3)
+    centres = np.array([[0.0, 0, 0, 0], [2, 0, 0, 0], [-50, 0, 0, 0]])
+    # The point in the middle belongs to the first centre; a centre without devices stays.
+    moved, changed = climate._step(scaled, centres, None)
+    assert changed == 4 and moved.tolist() == [[0.5, 0, 0, 0], [5.5, 4.5, 4.5, 4.5], [-50, 0, 0, 0]]
+    assert climate._step(scaled, moved, centres)[1] == 1
