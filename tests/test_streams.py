@@ -143,3 +143,23 @@ def test_skip_existing_refuses_a_used_checkpoint(spark, sf001):
     ingest.run_until_caught_up(stream, BatchStore(f"{work}/store"), ck)
     with pytest.raises(ValueError):
         topics.skip_existing(topics.read_files_stream(spark, sf001, file_glob="sensor_messages.parquet"), ck)
+
+
+def test_a_refresh_with_history_takes_its_statistics_once(spark, sf001, monkeypatch):
+    from sensorlake.operators import cleaning
+    from sensorlake.plans import dashboard
+    from sensorlake.streaming import refresh
+    made, write = [], cleaning.materialize
+    monkeypatch.setattr(cleaning, "materialize", lambda df, name: made.append(name) or write(df, name))
+    work = new_work_dir(spark, "test-history")
+    store, out = BatchStore(f"{work}/store"), refresh.DashboardTables(f"{work}/tables")
+    readings, registry = tables.readings(spark, sf001), tables.registry(spark, sf001)
+    store.write_batch(readings, 0)
+    for refreshes in (1, 2):  # the second one as after a replay of the batch
+        refresh.refresh_tables(spark, store, registry, out, jobs.ANCHOR, batch_id=0)
+        assert made.count("measure-stats") == refreshes
+    for name, want in (("series", dashboard.dashboard_series(readings, registry, jobs.ANCHOR)),
+                       ("activity", dashboard.dashboard_activity(readings, jobs.ANCHOR)),
+                       ("bands", dashboard.snapshot_stats(readings, registry, jobs.ANCHOR))):
+        ok, why = same_rows(out.history(spark, name).collect(), want.withColumn("batch_id", F.lit(0)).collect())
+        assert ok, (name, why)
