@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 # The published split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Sizes at which a memo starts anew; they bound memory and change no result.
-KEPT_PIECE_BYTES = 48 << 20
+# Sizes of the memos; they bound memory and change no result.
+KEPT_PIECE_BYTES = 24 << 20
 KEPT_PAIRS = 300_000
 KEPT_EDGE_BYTES = 30 << 20
 # What an entry takes besides its characters, about.
@@ -163,19 +163,28 @@ class PrefixEncoder:
 
 
 class _Pieces(dict):
-    """Pieces of text to their ids as little-endian unsigned 32-bit integers, encoded when first asked for."""
+    """Pieces of text to their ids as little-endian unsigned 32-bit integers, encoded when first asked for.
+
+    When half the room is taken, what is held becomes the older half, and the
+    older half before it goes.  Pieces still in use move back as they are
+    asked for, so those in frequent use stay.
+    """
 
     def __init__(self, encoder: PrefixEncoder):
         super().__init__()
         self.encoder = encoder
         self.held_bytes = 0
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if self.held_bytes >= KEPT_PIECE_BYTES:
-            self.clear()
-            self.held_bytes = 0
-        ids = np.array(self.encoder.encode(piece.encode()), "<u4").tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = np.array(self.encoder.encode(piece.encode()), "<u4").tobytes()
         if len(piece) <= 64:
+            if self.held_bytes >= KEPT_PIECE_BYTES // 2:
+                self.older = dict(self)
+                self.clear()
+                self.held_bytes = 0
             self[piece] = ids
             self.held_bytes += ENTRY_BYTES + 2 * len(piece) + len(ids)
         return ids

@@ -210,6 +210,19 @@ def test_appending_and_editing_give_the_same_encoding(vocabulary):
         assert own.walk_back(table_) == vocabulary[1].encode_ordinary(edited.decode())
 
 
+def test_memo_of_pieces_keeps_those_in_use_and_stays_small(vocabulary, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "KEPT_PIECE_BYTES", 20_000)
+    own, asked = byte_bpe.PrefixEncoder(vocabulary[0]), []
+    encode = own.encode
+    monkeypatch.setattr(own, "encode", lambda piece: asked.append(piece) or encode(piece))
+    pieces = byte_bpe._Pieces(own)
+    for i in range(2000):
+        assert pieces[" often"] == np.array(encode(b" often"), "<u4").tobytes()
+        assert pieces[f"x{i}"] == np.array(encode(f"x{i}".encode()), "<u4").tobytes()
+        assert (len(pieces) + len(pieces.older)) * byte_bpe.ENTRY_BYTES <= 20_000 + 2 * byte_bpe.ENTRY_BYTES
+    assert asked.count(b" often") == 1 and len(asked) == 2001
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(6)
     good = [prose(rng, 40) for _ in range(120)]
