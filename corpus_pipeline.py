@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.llm import byte_bpe, decontaminate, jobs, line_dedup, quality, simhash
-from sensorlake.session import materialize
+from sensorlake.session import limit_arrow_batches, materialize
 from sensorlake.sources.tables import load_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -20,17 +20,20 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts (score 0.3 or more)."""
+    limit_arrow_batches(spark)
     return quality.quality_scores(docs, jobs.quality_model(spark, sf_dir)).where("score >= 0.3").select(*COLUMNS)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that 10 or more of them hold; ``n_chars`` follows the text."""
+    limit_arrow_batches(spark)
     cleaned = line_dedup.without_frequent_lines(docs, min_docs=10)
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id, one without an id only if none has one."""
+    limit_arrow_batches(spark)
     # An id can be missing or repeated, so rows are told apart by a key of their own; written once, it stays the same.
     docs = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")), "keyed-documents")
     groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4, id_col="row_key")
@@ -53,6 +56,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as token ids, with checksums of the ids and of the bytes that they decode to."""
+    limit_arrow_batches(spark)
     both = byte_bpe.encoded(docs, jobs.rank_file(), decode=True)
     return both.select("doc_id", "lang", "source", "n_tokens", "token_ids", F.sha2("token_ids", 256).alias("ids_sha256"),
                        F.sha2("text_bytes", 256).alias("decoded_sha256"))

@@ -3,7 +3,11 @@
 import random
 from hashlib import sha256
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
+from sensorlake.session import ARROW_BATCH_BYTES, ARROW_BATCH_KEY
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
 
@@ -61,6 +65,20 @@ def test_all_stages_leave_the_clean_documents(spark, tmp_path):
     assert got == {i: sha256(texts[i].split("\n")[0].encode()).hexdigest() for i in kept}
 
 
+@pytest.mark.parametrize("stage", ["good_documents", "without_shared_lines", "without_near_duplicates", "token_ids"])
+def test_long_texts_go_to_python_a_few_at_a_time(spark, tmp_path, stage):
+    write_dataset(spark, tmp_path)
+    before = spark.conf.get(ARROW_BATCH_KEY, None)
+    spark.conf.unset(ARROW_BATCH_KEY)
+    try:
+        getattr(corpus_pipeline, stage)(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), str(tmp_path))
+        texts = spark.range(0, 200, 1, 1).selectExpr("repeat('long text ', 10000) AS text")
+        sizes = [r.n for r in texts.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["n"]) for b in batches), "n long").collect()]
+    finally:
+        spark.conf.unset(ARROW_BATCH_KEY) if before is None else spark.conf.set(ARROW_BATCH_KEY, before)
+    assert sum(sizes) >= 200 * 100_000 and max(sizes) < 2 * ARROW_BATCH_BYTES
+
+
 def write_dataset(spark, folder):
     """300 documents of which every third is spam, with a line that all share, one copy and one benchmark item."""
     rng = random.Random(4)
