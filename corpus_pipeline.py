@@ -36,12 +36,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     limit_arrow_batches(spark)
     # An id can be missing or repeated, so rows are told apart by a key of their own; written once, it stays the same.
     docs = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key")), "keyed-documents")
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4, id_col="row_key")
+    groups = materialize(simhash.near_duplicates(docs, shingle_words=4, max_distance=4, id_col="row_key").select(
+        F.col("id").alias("row_key"), "component_id"), "near-duplicate-groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = (
-        groups.select(F.col("id").alias("row_key"), "component_id").join(docs.select("row_key", "doc_id"), "row_key")
-        .groupBy("component_id").agg(first.alias("row_key")))
-    return docs.join(materialize(kept.select("row_key"), "kept-documents"), "row_key", "left_semi").select(*COLUMNS)
+    kept = groups.join(docs.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    # Far fewer rows go than stay, so the keys of those that go are sent to the texts, which then need no shuffle.
+    dropped = materialize(groups.select("row_key").join(kept.select("row_key"), "row_key", "left_anti"), "dropped-documents")
+    return docs.join(dropped, "row_key", "left_anti").select(*COLUMNS)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,6 +33,23 @@ def test_near_duplicates_keep_one_row_of_each_group(spark):
     assert got.columns == corpus_pipeline.COLUMNS
 
 
+def test_texts_stay_in_place_when_few_near_duplicates_go(spark, capsys):
+    rng = random.Random(3)
+    texts = [prose(rng, 12) for _ in range(4000)]
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "8k")  # holds the key of the one row that goes, not those of all that stay
+    try:
+        got = corpus_pipeline.without_near_duplicates(spark, documents(spark, enumerate([*texts, texts[0]])), "")
+        got.explain()
+        ids = {r.doc_id for r in got.collect()}
+    finally:
+        spark.conf.set(key, before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert 0 in ids and 4000 not in ids and len(ids) > 3900
+
+
 def test_only_contaminated_rows_go(spark, tmp_path):
     rng = random.Random(2)
     item, clean, other = (prose(rng) for _ in range(3))
