thinned_dashboard_series keeps one row per device and hour

Symptom: thinned_dashboard_series read 11.6 million rows for 1.8 million readings and shuffled 546 MB (the profiler, large input).
Evidence: points were split into a row per measure before they were summed up by hour; that table of 3.06 million rows was shuffled, sorted, written and read twice.
Fix: rows are brought together by device and hour while all measures still share a row, and are split by measure only in the result; times are stored as microseconds.
Effect: at 1 GB of input CPU 954 -> 860 s, shuffle 5.09 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.31 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 805 -> 405 MB; at 6 GB of input CPU 4286 -> 2968 s, shuffle 39.37 -> 21.28 GB, spill 0.33 -> 0.31 GB, read 22.75 -> 20.01 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 1567 -> 1577 MB; with hot keys, at 1 GB of input CPU 853 -> 603 s, shuffle 4.47 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.08 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 805 -> 405 MB.

@@ -43,21 +43,29 @@ def thinned_series(means: DataFrame, measures: Sequence[str] = MEASURES) -> Data
     ``means`` has one row per device and ``ts``.  Slices are UTC hours and UTC
     days (``width``); a day is put together from its hours, so the points are
     reduced once.  NULL values are left out, and so are slices without points.
+
+    All measures of a slice share a row until the end, so few rows are
+    shuffled and sorted.  ``means`` has the times of an hour in many tasks,
+    where there is little to sum up, so its rows are brought together by
+    device and hour as they are.  Times are microseconds until the end, which
+    Parquet stores in less memory than timestamps.
     """
-    at = F.unix_micros("ts")
-    start = {width: lambda t, micros=micros: F.timestamp_micros(t - F.pmod(t, F.lit(micros))) for width, micros in SLICE_MICROS.items()}
-    hours = long_series(means.select("device", "ts", *measures), ("device", "ts"), measures).where("value is not null").groupBy(
-        "device", "measure", start["hour"](at).alias("slice_start")).agg(
-        F.count(F.lit(1)).alias("n_points"), F.min(F.struct("ts", "value")).alias("first"), F.max(F.struct("ts", "value")).alias("last"),
-        F.min("value").alias("lowest"), F.max("value").alias("highest"))
+    start = lambda width, at: F.col(at) - F.pmod(at, F.lit(SLICE_MICROS[width]))
+    point = {m: F.when(F.col(m).isNotNull(), F.struct("at", F.col(m).alias("value"))) for m in measures}
+    points = means.select("device", F.unix_micros("ts").alias("at"), *measures)
+    hours = points.withColumn("start", start("hour", "at")).repartition("device", "start").groupBy("device", "start").agg(*(
+        F.struct(F.count(m).alias("n_points"), F.min(point[m]).alias("first"), F.max(point[m]).alias("last"),
+                 F.min(m).alias("lowest"), F.max(m).alias("highest")).alias(m) for m in measures))
     hours = materialize(hours, "hourly-points")
-    days = hours.groupBy("device", "measure", start["day"](F.unix_micros("slice_start")).alias("slice_start")).agg(
-        F.sum("n_points").alias("n_points"), F.min("first").alias("first"), F.max("last").alias("last"),
-        F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+    days = hours.groupBy("device", start("day", "start").alias("start")).agg(*(
+        F.struct(F.sum(f"{m}.n_points").alias("n_points"), F.min(f"{m}.first").alias("first"), F.max(f"{m}.last").alias("last"),
+                 F.min(f"{m}.lowest").alias("lowest"), F.max(f"{m}.highest").alias("highest")).alias(m) for m in measures))
     both = hours.withColumn("width", F.lit("hour")).unionByName(days.withColumn("width", F.lit("day")))
-    return both.select(
-        "device", "measure", "width", "slice_start", "n_points", F.col("first.ts").alias("first_ts"), F.col("first.value").alias("first_value"),
-        F.col("last.ts").alias("last_ts"), F.col("last.value").alias("last_value"), "lowest", "highest")
+    slices = long_series(both, ("device", "width", "start"), measures).where("value.n_points > 0")
+    return slices.select(
+        "device", "measure", "width", F.timestamp_micros("start").alias("slice_start"), "value.n_points",
+        F.timestamp_micros("value.first.at").alias("first_ts"), F.col("value.first.value").alias("first_value"),
+        F.timestamp_micros("value.last.at").alias("last_ts"), F.col("value.last.value").alias("last_value"), "value.lowest", "value.highest")
 
 
 def device_activity(readings: DataFrame) -> DataFrame:

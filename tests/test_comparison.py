@@ -8,6 +8,7 @@ from datetime import timedelta
 
 import pytest
 
+from sensorlake.operators import series
 from sensorlake.operators.comparison import compare_with_anchor
 from sensorlake.plans import jobs
 from sensorlake.schema import DEFAULT_ANCHOR, MEASURES
@@ -51,6 +52,25 @@ def test_thinned_series_keeps_the_extremes(spark, sf001):
     assert rounded(got) == rounded(want)
 
 
+def test_thinned_series_keeps_a_row_per_device_and_hour(spark):
+    means = spark.sql("""SELECT device, timestamp_micros(s * 1000000L) AS ts, temp, co FROM VALUES
+        ('a', 10, 2.0D, NULL), ('a', 10, 1.0D, NULL), ('a', 20, NULL, NULL), ('a', 30, 5.0D, 7.0D), ('a', 30, 4.0D, 7.0D), ('a', 3600, 9.0D, NULL),
+        ('a', 90000, NULL, NULL), ('b', -1, double('NaN'), NULL), (NULL, 5, 3.0D, NULL), ('c', NULL, 6.0D, NULL) AS t(device, s, temp, co)""")
+    thinned = series.thinned_series(means, ["temp", "co"])
+    got = thinned.selectExpr("device", "measure", "width", "unix_seconds(slice_start)", "n_points", "unix_seconds(first_ts)", "first_value",
+                             "unix_seconds(last_ts)", "last_value", "lowest", "highest").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        ("a", "temp", "hour", 0, 4, 10, 1.0, 30, 5.0, 1.0, 5.0), ("a", "temp", "hour", 3600, 1, 3600, 9.0, 3600, 9.0, 9.0, 9.0),
+        ("a", "temp", "day", 0, 5, 10, 1.0, 3600, 9.0, 1.0, 9.0),
+        *(("a", "co", width, 0, 2, 30, 7.0, 30, 7.0, 7.0, 7.0) for width in ("hour", "day")),
+        *(("b", "temp", width, at, 1, -1, math.nan, -1, math.nan, math.nan, math.nan) for width, at in (("hour", -3600), ("day", -86400))),
+        *((None, "temp", width, 0, 1, 5, 3.0, 5, 3.0, 3.0, 3.0) for width in ("hour", "day")),
+        *(("c", "temp", width, None, 1, None, 6.0, None, 6.0, 6.0, 6.0) for width in ("hour", "day"))]))
+    hours = spark.read.parquet(*thinned.inputFiles())
+    assert hours.count() == 6  # one of them without a value
+    assert series.thinned_series(means.where("false"), ["temp", "co"]).isEmpty()
+
+
 def by_walking(rows):
     """Sessions as (device, start, end, readings), found reading by reading."""
     times = defaultdict(list)
