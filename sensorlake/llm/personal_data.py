op6_personal_data spends less Python time on texts without matches

Symptom: op6_personal_data took 512 CPU seconds a GB over 0.51 GB, of which 460 were Python.
Evidence: profiling three text passes showed most time in the search for IP addresses, in a match object for every word, and in looking up every pair of words.
Fix: the IP pattern starts with a digit so that its search can skip ahead, words are matched one by one only where a long one has a digit or a value is known, and pairs are looked up only behind words that begin one.
Effect: at 0.6 GB of input CPU 695 -> 515 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 6023 -> 4141 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 18.74 -> 18.74 GB, longest task 63 -> 64 s, peak JVM execution memory of a task 207 -> 207 MB; with hot keys, at 0.6 GB of input CPU 376 -> 251 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -23,6 +23,7 @@ import re
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
+from itertools import compress, count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -35,7 +36,8 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # A number that starts inside a run of digits cannot match where the run's start does not.
-_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
+# That is looked up behind the first digit, as the search for a pattern that begins with a digit is fast.
+_IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[:=]")
@@ -45,7 +47,6 @@ _RUN = re.compile(r"[^\s\"'<>,;]*")
 _PLAIN = re.compile(r"[A-Za-z0-9_+/=.-]*")
 _DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 SEED_LENGTH = 16
-_LONG = re.compile(r"[A-Za-z0-9_+-]{16}")
 _WORD = re.compile(r"\S+")
 _BEFORE_VALUE = re.compile(r"[\"'(<\[{]*")
 _OWN_LABEL = re.compile(r"[^\W\d_][\w-]*=[^=\s]")
@@ -88,8 +89,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
               if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split("."))]
     for m in _CARD.finditer(text):
-        digits = m[0].replace(" ", "").replace("-", "")
-        if 12 <= len(digits) <= 19 and luhn(digits):
+        if m.end() - m.start() >= 12 and 12 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and luhn(digits):
             found.append((m.start(), 2, m.end()))
     if "+" in text:
         found += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 9 <= sum(c.isdigit() for c in m[0]) <= 15]
@@ -195,15 +195,17 @@ def value_contexts(text: str, base: list[tuple[int, int, int]], labelled: list[d
     Such a pattern is the place of the value among three words, and the other
     two.  ``kind`` is NULL for values that are no seeds.
     """
-    if not base and not labelled and not _LONG.search(text):
-        return
     joined = as_words(text, base)
+    # Most texts have nothing to find, which their words show: a seed is long and has a digit.
+    maybe_seeds = {at for at, word in enumerate(joined.split()) if len(word) >= SEED_LENGTH and _DIGIT.search(word)}
+    if not base and not labelled and not maybe_seeds:
+        return
     entities = {start: (kind, stop) for start, kind, stop in base}
     starts = entities.keys() | {m["start"] for m in labelled}
     words, low = list(_WORD.finditer(joined)), joined.lower().split()
-    for at, word in enumerate(words):
+    for at, word in enumerate(words) if starts else ((at, words[at]) for at in sorted(maybe_seeds)):
         known = _BEFORE_VALUE.match(text, word.start(), word.end()).end() in starts
-        if not known and word.end() - word.start() < SEED_LENGTH:
+        if not known and at not in maybe_seeds:
             continue
         found = value_in_word(text, word, entities)
         if found and (known or found["kind"] is not None):
@@ -213,14 +215,23 @@ def value_contexts(text: str, base: list[tuple[int, int, int]], labelled: list[d
                     yield {"pattern": f"{place} {low[first + a]} {low[first + b]}", "value": found["value"], "kind": found["kind"]}
 
 
-def values_among_words(text: str, wanted: list[dict[tuple[str, str], int]]) -> Iterator[tuple[int, tuple[str, str], dict]]:
-    """(place, pair of words, value) for each value in one of the ``wanted`` contexts, given as pairs of words for each place."""
+def first_words(wanted: list[dict[tuple[str, str], int]]) -> list[set[str]]:
+    """For each place, the words that a pair in ``wanted`` begins with."""
+    return [{a for a, _ in pairs} for pairs in wanted]
+
+
+def values_among_words(text: str, wanted: list[dict[tuple[str, str], int]], firsts: list[set[str]]) -> Iterator[tuple[int, tuple[str, str], dict]]:
+    """(place, pair of words, value) for each value in one of the ``wanted`` contexts, given as pairs of words for each place.
+
+    ``firsts`` has their :func:`first_words`.  Few words are among them, so few pairs are looked up.
+    """
     base = base_spans(text)
     joined = as_words(text, base)
     low = joined.lower().split()
-    n = len(low) - 2
-    hits = [(at + place, place, pair) for place, (a, b) in enumerate(_OTHERS) if n > 0 and wanted[place]
-            for at, pair in enumerate(zip(low[a:a + n], low[b:b + n])) if pair in wanted[place]]
+    neighbours = low[:-2], low[1:-1], low[2:]
+    hits = [(at + place, place, pair) for place, (a, b) in enumerate(_OTHERS) if wanted[place]
+            for at in compress(count(), map(firsts[place].__contains__, neighbours[a]))
+            if (pair := (neighbours[a][at], neighbours[b][at])) in wanted[place]]
     if hits:
         entities = {start: (kind, stop) for start, kind, stop in base}
         words = list(_WORD.finditer(joined))
@@ -249,11 +260,11 @@ def context_values(docs: DataFrame, contexts: DataFrame, text_col: str = "text")
         sent = spark.sparkContext.broadcast(part)
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            wanted, seen = [dict(w) for w in sent.value], {}
+            wanted, firsts, seen = [dict(w) for w in sent.value], first_words(sent.value), {}
             refused = []
             for batch in batches:
                 for text in batch["text"]:
-                    for place, pair, value in values_among_words(text.as_py(), wanted):
+                    for place, pair, value in values_among_words(text.as_py(), wanted, firsts):
                         values = seen.setdefault((place, pair), {})
                         values[value["value"]] = value["kind"]
                         if len(values) > wanted[place].get(pair, -1):  # too many, and not looked for any more
@@ -282,10 +293,11 @@ def in_contexts(docs: DataFrame, patterns: DataFrame, text_col: str = "text") ->
         sent = docs.sparkSession.sparkContext.broadcast(part)
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            firsts = first_words(sent.value)
             for batch in batches:
                 for key, text in zip(batch["text_key"], batch["text"]):
                     if some := [{"text_key": key.as_py(), "pattern": f"{place} {a} {b}", **value}
-                                for place, (a, b), value in values_among_words(text.as_py(), sent.value)]:
+                                for place, (a, b), value in values_among_words(text.as_py(), sent.value, firsts)]:
                         yield pa.RecordBatch.from_pylist(some, schema)
 
         found.append(rows.mapInArrow(run, columns))

@@ -330,6 +330,31 @@ def test_contexts_are_trusted_as_if_every_value_were_scored(spark):
     assert got and len(got) < len(values) / 2
 
 
+def test_no_value_among_words_is_passed_over():
+    rng = random.Random(13)
+    # Made-up words and credentials, with odd blanks and letters that get longer in lower case.
+    pieces = ["of ", "the  ", "THE\n", "key=", "\xa0", "\x1c", "İ ", "responsibilities ", "abcdefgh01234567 ", "(a1b2c3d4e5f6a7b8c9) ", "10.0.0.1 ", "x@y.example ", "5 ", ", "]
+    wanted = [{("of", "the"): 1, ("the", "5"): 1}, {("the", "of"): 1}, {}]
+    for _ in range(5000):
+        text = "".join(rng.choices(pieces, k=rng.randrange(12)))
+        base = personal_data.base_spans(text)
+        labelled = list(personal_data.labelled_values(text, base))
+        entities, starts = {a: (kind, b) for a, kind, b in base}, {m["start"] for m in labelled}
+        low, contexts, among = text.lower().split(), [], []
+        for at, word in enumerate(re.finditer(r"\S+", text)):
+            value = personal_data.value_in_word(text, word, entities)
+            for place, (a, b) in enumerate(((1, 2), (0, 2), (0, 1))):
+                if value and 0 <= at - place < len(low) - 2:
+                    pair = low[at - place + a], low[at - place + b]
+                    if value["kind"] is not None or value["start"] in starts:
+                        contexts.append({"pattern": f"{place} {pair[0]} {pair[1]}", "value": value["value"], "kind": value["kind"]})
+                    if pair in wanted[place]:
+                        among.append((place, pair, value))
+        assert list(personal_data.value_contexts(text, base, labelled)) == contexts, text
+        found = list(personal_data.values_among_words(text, wanted, personal_data.first_words(wanted)))
+        assert found == sorted(among, key=lambda x: x[0]), text
+
+
 def test_values_of_any_length_are_marked_whole(spark):
     rng = random.Random(10)
     made = ["".join(rng.choices("0123456789abcdef", k=30)) + "a1" for _ in range(12)]  # made-up credentials and PINs
